@@ -91,9 +91,13 @@ def unknown_member_share(fact: DataFrame) -> DataFrame:
 
 
 def weekday_weekend_sales(dim_date: DataFrame, fact: DataFrame) -> DataFrame:
-    """Revenue and sale lines per day of the week, with the weekend flag."""
+    """Revenue and sale lines per day of the week, with the weekend flag.
+
+    One row per day_of_week; its name and flag are those its dated days carry."""
     days = sales_per_day(dim_date, fact)
-    return days.groupBy("day_of_week", "day_name", "is_weekend").agg(
+    return days.groupBy("day_of_week").agg(
+        F.max("day_name").alias("day_name"),
+        F.max("is_weekend").alias("is_weekend"),
         sum_or_zero("_revenue").alias("total_revenue"),
         F.coalesce(F.sum("_lines"), F.lit(0)).cast("bigint").alias("orders_count"),
     )

@@ -13,7 +13,7 @@ q AS (
     CASE WHEN sale_customer_id IS NULL THEN 'no_customer' END,
     CASE WHEN sale_product_id IS NULL THEN 'no_product' END,
     CASE WHEN sale_total_price IS NULL THEN 'no_amount' END,
-    CASE WHEN sale_total_price < 0 THEN 'negative_amount' END], x -> x IS NOT NULL) AS reasons
+    CASE WHEN sale_total_price < 0 THEN 'negative_amount' END], lambda x: x IS NOT NULL) AS reasons
   FROM r
 )
 SELECT id, sale_date, reasons FROM q WHERE len(reasons) > 0

@@ -143,9 +143,14 @@ def sales_per_day(dim_date: DataFrame, fact: DataFrame) -> DataFrame:
 
 
 def sales_by_time(dim_date: DataFrame, fact: DataFrame) -> DataFrame:
-    """Revenue, sale lines, average amount and first and last day per month with dated days."""
+    """Revenue, sale lines, average amount and first and last day per month with dated days.
+
+    One row per (year_num, month_num), the mart's key; the month name is the
+    one its dated days carry (a day stored without a name does not split the
+    month)."""
     days = sales_per_day(dim_date, fact)
-    monthly = days.groupBy("year_num", "month_num", "month_name").agg(
+    monthly = days.groupBy("year_num", "month_num").agg(
+        F.max("month_name").alias("month_name"),
         sum_or_zero("_revenue").alias("total_revenue"),
         F.coalesce(F.sum("_lines"), F.lit(0)).cast("bigint").alias("orders_count"),
         F.min("full_date").alias("period_start"),

@@ -55,7 +55,8 @@ def monthly_trend(time_mart: DataFrame) -> DataFrame:
     The time mart has at most one row per calendar month, so a single ordered
     window is bounded."""
     rows = time_mart.select("year_num", "month_num", "total_revenue", "avg_order_amount")
-    return number_small(rows, [F.col("year_num").asc(), F.col("month_num").asc()], "position")
+    order = [F.col("year_num").asc_nulls_last(), F.col("month_num").asc_nulls_last()]
+    return number_small(rows, order, "position")
 
 
 def yearly_trend(time_mart: DataFrame) -> DataFrame:
