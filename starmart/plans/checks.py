@@ -115,12 +115,16 @@ class StarCheckError(RuntimeError):
 def assert_star_valid(star: dict[str, DataFrame]) -> None:
     """Fail when any primary, natural or foreign key rule is broken.
 
-    Each check stops at its first violation (``limit(1)``), so a valid star
-    costs one pass per rule and a broken one no more."""
-    for label, violations in (
-        ("key", unique_key_violations(star)),
-        ("foreign key", foreign_key_violations(star)),
-    ):
-        found = violations.limit(1).collect()
-        if found:
-            raise StarCheckError(f"star breaks a {label} rule, for example {found[0].asDict()}")
+    All rules run as one job that stops at the first violation found
+    (``limit(1)``), so a valid star costs one pass over each table."""
+    unique = unique_key_violations(star).select(
+        F.lit("key").alias("rule"),
+        F.to_json(F.struct("table_name", "key_columns", "key_value", "occurrences")).alias("example"),
+    )
+    foreign = foreign_key_violations(star).select(
+        F.lit("foreign key").alias("rule"),
+        F.to_json(F.struct("sale_key", "key_column", "key_value")).alias("example"),
+    )
+    found = unique.unionByName(foreign).limit(1).collect()
+    if found:
+        raise StarCheckError(f"star breaks a {found[0]['rule']} rule, for example {found[0]['example']}")

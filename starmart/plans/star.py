@@ -2,10 +2,10 @@
 
 The feed is typed once and staged as Parquet under the shared checkpoint
 folder; the six dimension builders and the fact builder then read only the
-columns each needs from that copy.  Numbered dimensions and the numbered fact
-are materialised by the numbering step, so the key checks and the writes
-read the same rows.  The star is checked before anything is replaced, then
-written dimensions first and the fact last, and committed as one run.
+columns each needs from that copy.  The tables are written into a new,
+uncommitted run (dimensions first, the fact last), checked as stored, and
+only then committed, so a star that breaks a key rule is never current and
+every table is computed exactly once.
 """
 
 from __future__ import annotations
@@ -68,14 +68,15 @@ def load_star(
     """
     typed = stage_typed_feed(spark, feed)
     star = build_star(spark, typed)
-    assert_star_valid(star)
     run = store.begin()
     for name in (*DIMENSION_TABLES, "fact_sales"):
         store.write(run, name, star[name])
         if on_table_written is not None:
             on_table_written(name)
+    written = {name: store.read(name, run) for name in STAR_TABLES}
+    assert_star_valid(written)
     store.commit(run, STAR_TABLES)
-    return row_counts({name: store.read(name, run) for name in STAR_TABLES})
+    return row_counts(written)
 
 
 def read_stored_star(store: TableStore, run_id: str | None = None) -> dict[str, DataFrame]:
