@@ -16,8 +16,11 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings a session should carry for these jobs: adaptive execution re-plans
-# joins by their real sizes, splits skewed partitions and coalesces small ones.
+# joins by their real sizes, splits skewed partitions and coalesces small ones;
+# stream state lives in RocksDB off the JVM heap, so it can outgrow memory.
 RECOMMENDED_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
