@@ -1,10 +1,11 @@
 """Fact table builder: one row per typed feed row with six dimension keys.
 
 Each lookup is a left join that keeps the row count; a miss gives key 0.
-The date key needs no join: it is computed from the parsed date.  The joins
-are left to the optimizer, which broadcasts a side only when its measured
-size is below the broadcast threshold and splits skewed partitions (one
-product carries a tenth of the rows) when adaptive execution is on.
+The date key needs no join: it is computed from the parsed date.  A
+dimension's lookup columns are broadcast when their measured size is within
+the limit, so the feed is not shuffled once per dimension; a larger
+dimension is joined by a shuffle join, where adaptive execution splits
+skewed keys (one product may carry a third of the rows).
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from starmart.functions.dates import date_key
+from starmart.operators.lookup import lookup_join
 from starmart.operators.numbering import number_rows
 from starmart.plans.dimensions import CUSTOMER, PRODUCT, SELLER, STORE, SUPPLIER, key_lookup
 from starmart.schemas import FACT_SALES_DDL, columns_of
@@ -46,7 +48,7 @@ def keyed_sales(typed: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
         (SUPPLIER.key, list(SUPPLIER.match_keys), dims["dim_supplier"]),
     ]
     for key, match, dim in lookups:
-        lines = lines.join(key_lookup(dim, key, match), match, "left")
+        lines = lookup_join(lines, key_lookup(dim, key, match), match)
     return lines.select(
         "source_sale_id",
         *[F.coalesce(F.col(k), F.lit(0)).cast("bigint").alias(k) for k, _, _ in lookups],
