@@ -16,9 +16,14 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings a session should carry for these jobs: adaptive execution re-plans
-# joins by their real sizes, splits skewed partitions and coalesces small ones;
-# stream state lives in RocksDB off the JVM heap, so it can outgrow memory.
+# joins by their real sizes, splits skewed partitions and coalesces small ones
+# towards the advisory size; stream state lives in RocksDB off the JVM heap, so
+# it can outgrow memory.  spark.sql.shuffle.partitions is left to the cluster:
+# set it so the largest shuffle (the fact's range sort) gets about 128 MB per
+# partition, and adaptive execution merges the smaller ones.
 RECOMMENDED_CONF = {
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128MB",
+    "spark.sql.files.maxPartitionBytes": "256MB",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.adaptive.enabled": "true",
