@@ -90,7 +90,8 @@ def merge_latest(
     )
     members = winners.select(src, "__key", *[F.col(f"{_WIN}.{n}").alias(n) for n in names],
                              F.col(f"{_WIN}.__o0").alias("stamp_date"), F.col(f"{_WIN}.__o1").alias("stamp_line"))
-    members = _assign_keys(members, spec.key, [F.col(src).asc()], _next_key(dim, spec.key))
+    # Materialised once: the dimension and its version table are both read from it.
+    members = _assign_keys(members.checkpoint(), spec.key, [F.col(src).asc()], _next_key(dim, spec.key))
     real = members.select(*columns_of(spec.ddl))
     return (
         with_unknown_member(dim.sparkSession, real, spec.unknown),
@@ -142,7 +143,7 @@ def merge_merged(
         k1, k2, "__key",
         *[F.col(f"{n}.v").alias(n) for n in names],
         *[F.col(f"{n}.i").alias(_line(n)) for n in names],
-    )
+    ).checkpoint()
     members = _assign_keys(members, spec.key, [F.col(k1).asc(), F.col(k2).asc()], _next_key(dim, spec.key))
     unknown = {**spec.unknown, k1: UNKNOWN, k2: UNKNOWN}
     real = members.select(*columns_of(spec.ddl), k1, k2)
@@ -239,12 +240,10 @@ class IncrementalStar:
             dim_date = with_unknown_member(self.spark, self._empty(DIM_DATE_DDL), {"date_key": 0})
         dims["dim_date"] = merge_dates(dim_date, batch)
 
-        attempt = f"a{uuid.uuid4().hex}"
-        facts = batch_facts(batch, dims, self.fact().select(F.coalesce(F.max("sale_key"), F.lit(0)) + 1).scalar())
-        facts.write.mode("errorifexists").parquet(self._fact_path(batch_name, attempt))
-
-        listed = state.get(_BATCHES, self._empty(_BATCHES_DDL))
-        batches = listed.unionByName(self.spark.createDataFrame([(batch_name, attempt)], _BATCHES_DDL))
+        # The new run's dimensions are written first (invisible until the
+        # commit) and the batch's facts are keyed against the written copies,
+        # so no dimension is computed over the batch twice.  Store and
+        # supplier lookups take their match keys from the version tables.
         new_run = self.store.begin()
         for spec in (*LATEST_DIMENSIONS, *MERGED_DIMENSIONS):
             stored = dims[spec.table]
@@ -253,6 +252,16 @@ class IncrementalStar:
             self.store.write(new_run, spec.table, stored)
             self.store.write(new_run, _versions_table(spec.table), versions[spec.table])
         self.store.write(new_run, "dim_date", dims["dim_date"])
+        lookups = {spec.table: self.store.read(spec.table, new_run) for spec in LATEST_DIMENSIONS}
+        lookups.update({spec.table: self.store.read(_versions_table(spec.table), new_run) for spec in MERGED_DIMENSIONS})
+
+        attempt = f"a{uuid.uuid4().hex}"
+        first_sale = self.fact().select(F.coalesce(F.max("sale_key"), F.lit(0)) + 1).scalar()
+        batch_facts(batch, lookups, first_sale).write.mode("errorifexists").parquet(
+            self._fact_path(batch_name, attempt))
+
+        listed = state.get(_BATCHES, self._empty(_BATCHES_DDL))
+        batches = listed.unionByName(self.spark.createDataFrame([(batch_name, attempt)], _BATCHES_DDL))
         self.store.write(new_run, _BATCHES, batches.coalesce(1))
         tables = [*DIMENSION_TABLES, _BATCHES] + [_versions_table(s.table) for s in (*LATEST_DIMENSIONS, *MERGED_DIMENSIONS)]
         self.store.commit(new_run, tables)
