@@ -3,8 +3,8 @@
 1. Documents with equal sets become one class, so copies are never compared.
 2. Min-hash keys bring classes together that may be similar.  Two sets with a
    similarity of 0.8 share none of the 40 keys with a probability below 1e-12.
-3. Classes connected by keys form blocks.  A block is cut into bands by set
-   size (a band and the next one hold all that can be similar), and a large
+3. Classes connected by keys form blocks.  A large block is cut into bands by
+   set size (a band and the next one hold all that can be similar), and a large
    band into pairs of parts, so that no task holds more than a bounded tile.
 4. In a tile every set has a bitmap in which each member flips one bit.  Bits
    that differ between two bitmaps come from members that only one set has, so
@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 from starmart.llm.components import connected_components
 from starmart.llm.shingles import shingle_set
 from starmart.llm.text_map import map_texts
+from starmart.operators.lookup import broadcast_limit, measured_bytes
 from starmart.session import scratch_path
 
 SHINGLE_WORDS = 5
@@ -118,7 +119,9 @@ def _tiles(blocks: DataFrame) -> DataFrame:
     """The tiles that each class of a block belongs to."""
     # Band widths of 1 / 0.8: similar sets lie in one band or in neighbouring ones.
     band = F.floor(F.log("n_shingles") / float(np.log(100 / SIMILAR_PERCENT)) + 1e-9)
-    banded = blocks.select("block", "class", "n_shingles", F.explode(F.array(band, band + 1)).alias("band"))
+    sizes = blocks.groupBy("block").agg(F.sum("n_shingles").alias("total"))
+    bands = F.when(F.col("total") <= PART_MEMBERS, F.array(F.lit(-1).cast("bigint"))).otherwise(F.array(band, band + 1))
+    banded = blocks.join(sizes, "block").select("block", "class", "n_shingles", F.explode(bands).alias("band"))
     parts = banded.groupBy("block", "band").agg(
         F.ceil(F.sum("n_shingles") / PART_MEMBERS).alias("parts"), F.count(F.lit(1)).alias("n")
     ).where("n > 1").drop("n")
@@ -159,9 +162,11 @@ def group_similar(
     blocks = near.select(F.col("vertex").alias("class"), F.col("root").alias("block")).unionByName(
         near.select(F.col("root").alias("class"), F.col("root").alias("block")).distinct()
     )
-    tiles = _tiles(blocks.join(classes.select("class", "n_shingles"), "class"))
+    tiles = _tiles(blocks.join(classes.select("class", "n_shingles"), "class")).checkpoint()
+    # Most sets are in no tile; with the tiles broadcast, only those that are get shuffled.
+    side = F.broadcast(tiles) if measured_bytes(tiles.select("class", "tile.*")) <= broadcast_limit(tiles) else tiles
     links = (
-        tiles.join(rows.select(F.col("row").alias("class"), "members"), "class")
+        rows.select(F.col("row").alias("class"), "members").join(side, "class")
         .repartition("tile").sortWithinPartitions("tile")
         .mapInArrow(_links_of_tiles, "a bigint, b bigint")
     )
