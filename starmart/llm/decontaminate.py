@@ -25,7 +25,9 @@ from starmart.operators.lookup import DEFAULT_BROADCAST_LIMIT, measured_bytes
 from starmart.session import checkpoint_root
 
 SEED_WORDS = 4
-# An item's sequences up to this quantile of their frequency in the corpus are seeds.
+# An item's sequences up to this quantile of their frequency in the corpus are
+# seeds.  The commoner rest is a quarter of the item at most, too little to
+# contaminate a document by itself.
 RARE = 0.75
 # Aligned share of an item from which a document counts as contaminated.
 MIN_SCORE = 0.5

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql import types as T
 
 from starmart.llm.text_map import map_texts
+from starmart.operators.lookup import lookup_join
 
 UNKNOWN = "und"
 STATE = 8
@@ -169,11 +170,12 @@ def train_tagger(docs: DataFrame, text: str = "text", label: str = "lang", id_co
     usable = docs.select(F.col(id_col).alias("id"), F.col(label).alias("language"), F.col(text).alias("text")).where(
         F.col("id").isNotNull() & F.col("language").isNotNull() & F.col("text").rlike(r"\p{L}") & ~held_out(F.col("id"))
     )
-    counts = usable.groupBy("language").agg(F.count(F.lit(1)).alias("n"))
     chance = F.pmod(F.xxhash64("id", F.lit("chosen")), F.lit(1_000_000)) / 1_000_000
     start = F.pmod(F.xxhash64("id", F.lit("start")), F.greatest(F.length("text") - PIECE, F.lit(1)))
-    chosen = usable.join(counts, "language").where(chance * F.col("n") < sample)
-    rows = sorted(chosen.select("id", "language", F.substring("text", start.cast("int") + 1, F.lit(PIECE)).alias("piece")).collect())
+    pieces = usable.select("id", "language", chance.alias("chance"), F.substring("text", start.cast("int") + 1, F.lit(PIECE)).alias("piece"))
+    counts = usable.groupBy("language").agg(F.count(F.lit(1)).alias("n"))
+    chosen = lookup_join(pieces, counts, ["language"]).where(F.col("chance") * F.col("n") < sample)
+    rows = sorted(chosen.select("id", "language", "piece").collect())
     if not rows:
         return None
     languages = sorted({r.language for r in rows})
