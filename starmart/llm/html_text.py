@@ -102,7 +102,8 @@ class Layout:
         self.gap, self.space = 0, False
 
     def block(self, lines: int) -> None:
-        self.gap, self.space = max(self.gap, lines), False
+        if lines:
+            self.gap, self.space = max(self.gap, lines), False
 
     def write(self, text: str) -> None:
         if self.gap and self.parts:
