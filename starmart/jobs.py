@@ -116,8 +116,8 @@ def dim_customer_diff(spark: SparkSession, folder: str) -> DataFrame:
 # --- marts over the stored star -----------------------------------------------------------
 
 
-def _mart(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return marts.build_mart(name, read_star(spark, folder))
+def _mart(spark: SparkSession, folder: str, name: str, top: int | None = None) -> DataFrame:
+    return marts.build_mart(name, read_star(spark, folder), top)
 
 
 def mart_sales_by_products(spark: SparkSession, folder: str) -> DataFrame:
@@ -170,7 +170,7 @@ def mart_limit_preview(spark: SparkSession, folder: str) -> DataFrame:
     frames = []
     for name in marts.MART_NAMES:
         n = 12 if name == "mart_sales_by_time" else 10
-        preview = marts.build_mart(name, star).limit(n)
+        preview = marts.build_mart(name, star, marts.UNRANKED).limit(n)
         frames.append(preview.agg(F.count(F.lit(1)).cast("bigint").alias("preview_rows")).select(
             F.lit(name).alias("mart"), "preview_rows"
         ))
@@ -184,27 +184,27 @@ def mart_limit_preview(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_products(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.top_products(mart_sales_by_products(spark, folder))
+    return reports.top_products(_mart(spark, folder, "mart_sales_by_products", top=10), k=10)
 
 
 def top_customers(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.top_customers(mart_sales_by_customers(spark, folder))
+    return reports.top_customers(_mart(spark, folder, "mart_sales_by_customers", top=10), k=10)
 
 
 def top_stores(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.top_stores(mart_sales_by_stores(spark, folder))
+    return reports.top_stores(_mart(spark, folder, "mart_sales_by_stores", top=5), k=5)
 
 
 def top_suppliers(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.top_suppliers(mart_sales_by_suppliers(spark, folder))
+    return reports.top_suppliers(_mart(spark, folder, "mart_sales_by_suppliers", top=5), k=5)
 
 
 def revenue_by_category(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.revenue_by_category(mart_sales_by_products(spark, folder))
+    return reports.revenue_by_category(_mart(spark, folder, "mart_sales_by_products", marts.UNRANKED))
 
 
 def customers_by_country(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.customers_by_country(mart_sales_by_customers(spark, folder))
+    return reports.customers_by_country(_mart(spark, folder, "mart_sales_by_customers", marts.UNRANKED))
 
 
 def monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
@@ -220,11 +220,11 @@ def period_comparison(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sales_by_geography(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.sales_by_geography(mart_sales_by_stores(spark, folder))
+    return reports.sales_by_geography(_mart(spark, folder, "mart_sales_by_stores", marts.UNRANKED))
 
 
 def sales_by_supplier_country(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.sales_by_supplier_country(mart_sales_by_suppliers(spark, folder))
+    return reports.sales_by_supplier_country(_mart(spark, folder, "mart_sales_by_suppliers", marts.UNRANKED))
 
 
 def rating_extremes(spark: SparkSession, folder: str) -> DataFrame:
@@ -235,6 +235,10 @@ def most_reviewed(spark: SparkSession, folder: str) -> DataFrame:
     return reports.most_reviewed(mart_product_quality(spark, folder))
 
 
+def top_rated_products(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.top_rated_products(mart_product_quality(spark, folder))
+
+
 # --- analyses of the stored star ----------------------------------------------------------
 
 
@@ -259,6 +263,15 @@ def category_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.category_monthly_revenue(star["dim_product"], star["dim_date"], star["fact_sales"])
 
 
+def customer_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.customer_cohorts(read_table(spark, folder, "dim_date"), read_table(spark, folder, "fact_sales"))
+
+
+def product_monthly_rank(spark: SparkSession, folder: str) -> DataFrame:
+    star = read_star(spark, folder)
+    return analytics.product_monthly_rank(star["dim_product"], star["dim_date"], star["fact_sales"])
+
+
 def approx_top_products(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.approx_top_products(read_table(spark, folder, "fact_sales"))
 

@@ -7,12 +7,12 @@ combined inside the map tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from starmart.functions.money import MONEY, sum_or_zero
 from starmart.plans.checks import PRIMARY_KEYS
 from starmart.plans.dimensions import CUSTOMER
-from starmart.plans.marts import MART_REVENUE, build_mart, dated_days, sales_per_day
+from starmart.plans.marts import MART_REVENUE, UNRANKED, build_mart, dated_days, sales_per_day
 from starmart.schemas import FACT_KEYS
 
 # The dimension whose members each revenue mart keeps, by fact key.
@@ -43,7 +43,7 @@ def mart_totals_reconcile(star: dict[str, DataFrame]) -> DataFrame:
             members = dated_days(members)
         member_keys = members.select(F.col(PRIMARY_KEYS[table]).alias(key))
         left_out = fact.select(key, "sale_total_price").join(member_keys, key, "left_anti")
-        mart = build_mart(mart_name, star)
+        mart = build_mart(mart_name, star, UNRANKED)
         summary = mart.agg(
             F.coalesce(F.sum(MART_REVENUE[mart_name]), F.lit(0)).cast(MONEY).alias("mart_revenue")
         ).select(
@@ -93,14 +93,13 @@ def unknown_member_share(fact: DataFrame) -> DataFrame:
 def weekday_weekend_sales(dim_date: DataFrame, fact: DataFrame) -> DataFrame:
     """Revenue and sale lines per day of the week, with the weekend flag.
 
-    One row per day_of_week; its name and flag are those its dated days carry."""
+    One row per day_of_week; its name and flag come from one dated day that has both."""
     days = sales_per_day(dim_date, fact)
     return days.groupBy("day_of_week").agg(
-        F.max("day_name").alias("day_name"),
-        F.max("is_weekend").alias("is_weekend"),
+        F.min(F.when(F.col("day_name").isNotNull() & F.col("is_weekend").isNotNull(), F.struct("day_name", "is_weekend"))).alias("_day"),
         sum_or_zero("_revenue").alias("total_revenue"),
         F.coalesce(F.sum("_lines"), F.lit(0)).cast("bigint").alias("orders_count"),
-    )
+    ).select("day_of_week", "_day.day_name", "_day.is_weekend", "total_revenue", "orders_count")
 
 
 def quarterly_trend(dim_date: DataFrame, fact: DataFrame) -> DataFrame:
@@ -210,3 +209,47 @@ def approx_distinct_buyers_by_month(dim_date: DataFrame, fact: DataFrame) -> Dat
     return dated.groupBy("year_num", "month_num").agg(
         F.approx_count_distinct(buyer, rsd=0.01).cast("bigint").alias("est_buyers")
     )
+
+
+def _dated_sales(dim_date: DataFrame, fact: DataFrame, *columns: str) -> DataFrame:
+    """Fact columns of the sales on a known day, with the first day of its month."""
+    months = dated_days(dim_date).select("date_key", F.trunc("full_date", "month").alias("month"))
+    return fact.select("date_key", *columns).join(months, "date_key")
+
+
+def customer_cohorts(dim_date: DataFrame, fact: DataFrame) -> DataFrame:
+    """How many customers of each first-purchase month buy again in later months, and for how much.
+
+    Sales are reduced to one row per customer and month before anything else,
+    so a customer with very many sales weighs no more than another."""
+    sales = _dated_sales(dim_date, fact.where(F.col("customer_key") != 0), "customer_key", "sale_total_price")
+    active = sales.groupBy("customer_key", F.col("month").alias("sale_month")).agg(F.sum("sale_total_price").alias("_revenue"))
+    first = active.groupBy("customer_key").agg(F.min("sale_month").alias("cohort_month"))
+    sizes = first.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
+    months = active.join(first, "customer_key").groupBy("cohort_month", "sale_month").agg(
+        F.count(F.lit(1)).alias("active_customers"), sum_or_zero("_revenue").alias("total_revenue")
+    )
+    return months.join(F.broadcast(sizes), "cohort_month").select(  # one row per calendar month
+        "cohort_month",
+        "sale_month",
+        F.months_between("sale_month", "cohort_month").cast("int").alias("months_since"),
+        "cohort_size",
+        "active_customers",
+        (F.col("active_customers") / F.col("cohort_size")).alias("retention"),
+        "total_revenue",
+    )
+
+
+def product_monthly_rank(dim_product: DataFrame, dim_date: DataFrame, fact: DataFrame) -> DataFrame:
+    """Each product's rank by quantity in its category and month, and its change since the month before."""
+    sold = _dated_sales(dim_date, fact, "product_key", "sale_quantity").groupBy("product_key", "month").agg(
+        F.coalesce(F.sum("sale_quantity"), F.lit(0)).cast("bigint").alias("total_quantity")
+    )
+    named = sold.join(dim_product.select("product_key", F.col("name").alias("product_name"), "category"), "product_key")
+    by_quantity = Window.partitionBy("category", "month").orderBy(F.col("total_quantity").desc(), "product_key")
+    ranked = named.withColumn("quantity_rank", F.row_number().over(by_quantity).cast("bigint"))
+    earlier = F.lag(F.struct("month", "quantity_rank")).over(Window.partitionBy("product_key").orderBy("month"))
+    previous = F.when(earlier["month"] == F.add_months("month", -1), earlier["quantity_rank"])
+    return ranked.select(
+        "product_key", "month", "product_name", "category", "total_quantity", "quantity_rank", previous.alias("previous_rank")
+    ).withColumn("rank_change", F.col("previous_rank") - F.col("quantity_rank"))

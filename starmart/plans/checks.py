@@ -88,20 +88,20 @@ def foreign_key_violations(star: dict[str, DataFrame]) -> DataFrame:
     """Fact rows whose key is NULL or names no dimension row.
 
     Columns: sale_key, key_column, key_value (NULL when the key is NULL).  The
-    anti join keeps NULL keys, as NULL matches nothing."""
-    fact = star["fact_sales"]
-    frames = []
-    for column, table in FACT_KEYS.items():
-        members = star[table].select(F.col(PRIMARY_KEYS[table]).alias(column)).where(F.col(column).isNotNull())
-        orphans = fact.select("sale_key", column).join(members, column, "left_anti")
-        frames.append(
-            orphans.select(
-                "sale_key",
-                F.lit(column).alias("key_column"),
-                F.col(column).cast("bigint").alias("key_value"),
-            )
-        )
-    return _union(frames)
+    distinct keys of all columns are found in one pass and held against the
+    dimensions; a second pass finds the rows of those without a member."""
+    pairs = [F.struct(F.lit(c).alias("key_column"), F.col(c).cast("bigint").alias("key_value")) for c in FACT_KEYS]
+    keys = star["fact_sales"].select("sale_key", F.inline(F.array(*pairs)))
+    members = _union([
+        star[table].select(F.lit(column).alias("key_column"), F.col(PRIMARY_KEYS[table]).cast("bigint").alias("key_value"))
+        for column, table in FACT_KEYS.items()
+    ])
+    used = keys.select("key_column", "key_value").distinct()
+    missing = used.join(members, ["key_column", "key_value"], "left_anti").select(
+        F.col("key_column").alias("bad_column"), F.col("key_value").alias("bad_value")
+    )
+    bad = (F.col("key_column") == F.col("bad_column")) & F.col("key_value").eqNullSafe(F.col("bad_value"))
+    return keys.join(missing, bad, "left_semi")
 
 
 def star_row_counts(star: dict[str, DataFrame]) -> DataFrame:

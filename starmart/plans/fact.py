@@ -17,6 +17,7 @@ from starmart.operators.lookup import lookup_join
 from starmart.operators.numbering import number_rows
 from starmart.plans.dimensions import CUSTOMER, PRODUCT, SELLER, STORE, SUPPLIER, key_lookup
 from starmart.schemas import FACT_SALES_DDL, columns_of
+from starmart.session import checkpoint_root
 
 FACT_MEASURES = ("sale_quantity", "sale_total_price")
 
@@ -62,7 +63,9 @@ def number_sales(keyed: DataFrame) -> DataFrame:
     columns, NULLs first.  Equal rows may share one range partition only as far
     as the tie-breaker allows; their relative numbering is immaterial."""
     order = [F.col(c).asc_nulls_first() for c in FACT_ORDER]
-    numbered = number_rows(keyed, order, "sale_key", unique_order=False)
+    # A range sort reads its input twice; the lookups run once, before it.
+    checkpoint_root(keyed.sparkSession)
+    numbered = number_rows(keyed.checkpoint(), order, "sale_key", unique_order=False)
     return numbered.select(*columns_of(FACT_SALES_DDL))
 
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from starmart.functions.money import MONEY, full_name, label_list, ratio_2dp, sum_or_zero
-from starmart.operators.numbering import number_rows
+from starmart.operators.numbering import number_rows, number_small
 
 MART_NAMES = (
     "mart_sales_by_products",
@@ -56,6 +56,9 @@ MART_REVENUE = {
     "mart_sales_by_sellers": "total_revenue",
 }
 
+# Asks a mart for its rows without their rank, which spares a sort of the whole mart.
+UNRANKED = 0
+
 # Decimal places kept in the correlation, so the figure does not depend on the
 # order in which partial sums are combined.
 CORRELATION_PLACES = 10
@@ -74,12 +77,18 @@ def _with_sales(dim: DataFrame, fact: DataFrame, key: str) -> DataFrame:
     return dim.join(sales_per_key(fact, key), key, "left")
 
 
-def _rank(df: DataFrame, measure: str, key: str, name: str, columns: list[str]) -> DataFrame:
-    ranked = number_rows(df, [F.col(measure).desc(), F.col(key).asc()], name)
-    return ranked.select(*columns)
+def _rank(df: DataFrame, measure: str, key: str, name: str, columns: list[str], top: int | None) -> DataFrame:
+    """Number all rows from the greatest ``measure`` down; with ``top`` return
+    only that many first rows, with ``top`` 0 all rows without a rank."""
+    order = [F.col(measure).desc(), F.col(key).asc()]
+    if top == UNRANKED:
+        return df.select(*[c for c in columns if c != name])
+    if top is not None:
+        return number_small(df.orderBy(*order).limit(top), order, name).select(*columns)
+    return number_rows(df, order, name).select(*columns)
 
 
-def sales_by_products(dim_product: DataFrame, fact: DataFrame) -> DataFrame:
+def sales_by_products(dim_product: DataFrame, fact: DataFrame, top: int | None = None) -> DataFrame:
     """Revenue, quantity, current rating and reviews per product, ranked by quantity."""
     joined = _with_sales(
         dim_product.select("product_key", "name", "category", "rating", "reviews"), fact, "product_key"
@@ -100,10 +109,11 @@ def sales_by_products(dim_product: DataFrame, fact: DataFrame) -> DataFrame:
         "sales_rank",
         ["product_key", "product_name", "product_category", "total_revenue", "total_sales_qty",
          "sales_rank", "avg_rating", "reviews_count"],
+        top,
     )
 
 
-def sales_by_customers(dim_customer: DataFrame, fact: DataFrame) -> DataFrame:
+def sales_by_customers(dim_customer: DataFrame, fact: DataFrame, top: int | None = None) -> DataFrame:
     """Full name, country, spend, sale lines and average check per customer, ranked by spend.
 
     The average divides by every matched line, NULL amounts included, and is
@@ -129,6 +139,7 @@ def sales_by_customers(dim_customer: DataFrame, fact: DataFrame) -> DataFrame:
         "spend_rank",
         ["customer_key", "customer_full_name", "customer_country", "total_purchase_amount",
          "orders_count", "avg_check", "spend_rank"],
+        top,
     )
 
 
@@ -146,11 +157,11 @@ def sales_by_time(dim_date: DataFrame, fact: DataFrame) -> DataFrame:
     """Revenue, sale lines, average amount and first and last day per month with dated days.
 
     One row per (year_num, month_num), the mart's key; the month name is the
-    one its dated days carry (a day stored without a name does not split the
+    smallest that its dated days carry (a day stored without a name does not split the
     month)."""
     days = sales_per_day(dim_date, fact)
     monthly = days.groupBy("year_num", "month_num").agg(
-        F.max("month_name").alias("month_name"),
+        F.min("month_name").alias("month_name"),
         sum_or_zero("_revenue").alias("total_revenue"),
         F.coalesce(F.sum("_lines"), F.lit(0)).cast("bigint").alias("orders_count"),
         F.min("full_date").alias("period_start"),
@@ -168,7 +179,7 @@ def sales_by_time(dim_date: DataFrame, fact: DataFrame) -> DataFrame:
     )
 
 
-def sales_by_stores(dim_store: DataFrame, fact: DataFrame) -> DataFrame:
+def sales_by_stores(dim_store: DataFrame, fact: DataFrame, top: int | None = None) -> DataFrame:
     """Name, city, country, revenue, sale lines and average check per store, ranked by revenue."""
     joined = _with_sales(dim_store.select("store_key", "name", "city", "country"), fact, "store_key")
     total = F.coalesce("_revenue", F.lit(0)).cast(MONEY)
@@ -189,10 +200,11 @@ def sales_by_stores(dim_store: DataFrame, fact: DataFrame) -> DataFrame:
         "revenue_rank",
         ["store_key", "store_name", "store_city", "store_country", "total_revenue", "orders_count",
          "avg_check", "revenue_rank"],
+        top,
     )
 
 
-def sales_by_suppliers(dim_supplier: DataFrame, fact: DataFrame, dim_product: DataFrame) -> DataFrame:
+def sales_by_suppliers(dim_supplier: DataFrame, fact: DataFrame, dim_product: DataFrame, top: int | None = None) -> DataFrame:
     """Revenue, mean current price of products sold and sale lines per supplier.
 
     The mean weights each product's stored price by its sale lines.  Facts
@@ -225,10 +237,11 @@ def sales_by_suppliers(dim_supplier: DataFrame, fact: DataFrame, dim_product: Da
         "revenue_rank",
         ["supplier_key", "supplier_name", "supplier_country", "total_revenue", "avg_product_price",
          "orders_count", "revenue_rank"],
+        top,
     )
 
 
-def sales_by_sellers(dim_seller: DataFrame, fact: DataFrame) -> DataFrame:
+def sales_by_sellers(dim_seller: DataFrame, fact: DataFrame, top: int | None = None) -> DataFrame:
     """Full name, country, revenue, sale lines and average check per seller, ranked by revenue."""
     joined = _with_sales(
         dim_seller.select("seller_key", "first_name", "last_name", "country"), fact, "seller_key"
@@ -250,6 +263,7 @@ def sales_by_sellers(dim_seller: DataFrame, fact: DataFrame) -> DataFrame:
         "revenue_rank",
         ["seller_key", "seller_full_name", "seller_country", "total_revenue", "orders_count",
          "avg_check", "revenue_rank"],
+        top,
     )
 
 
@@ -319,17 +333,18 @@ def ordered_quality(quality: DataFrame) -> DataFrame:
     return number_rows(quality, order, "position").select(*quality.columns, "position")
 
 
-def build_mart(name: str, star: dict[str, DataFrame]) -> DataFrame:
-    """A mart by its full name, from the star's tables."""
+def build_mart(name: str, star: dict[str, DataFrame], top: int | None = None) -> DataFrame:
+    """A mart by its full name, from the star's tables; ``top`` limits a ranked
+    mart to its first rows, or with ``UNRANKED`` leaves out the rank."""
     fact = star["fact_sales"]
     builders = {
-        "mart_sales_by_products": lambda: sales_by_products(star["dim_product"], fact),
-        "mart_sales_by_customers": lambda: sales_by_customers(star["dim_customer"], fact),
+        "mart_sales_by_products": lambda: sales_by_products(star["dim_product"], fact, top),
+        "mart_sales_by_customers": lambda: sales_by_customers(star["dim_customer"], fact, top),
         "mart_sales_by_time": lambda: sales_by_time(star["dim_date"], fact),
-        "mart_sales_by_stores": lambda: sales_by_stores(star["dim_store"], fact),
-        "mart_sales_by_suppliers": lambda: sales_by_suppliers(star["dim_supplier"], fact, star["dim_product"]),
+        "mart_sales_by_stores": lambda: sales_by_stores(star["dim_store"], fact, top),
+        "mart_sales_by_suppliers": lambda: sales_by_suppliers(star["dim_supplier"], fact, star["dim_product"], top),
         "mart_product_quality": lambda: product_quality(star["dim_product"], fact),
-        "mart_sales_by_sellers": lambda: sales_by_sellers(star["dim_seller"], fact),
+        "mart_sales_by_sellers": lambda: sales_by_sellers(star["dim_seller"], fact, top),
     }
     if name not in builders:
         raise ValueError(f"unknown mart {name!r}; known: {', '.join(builders)}")

@@ -136,3 +136,9 @@ def most_reviewed(quality_mart: DataFrame) -> DataFrame:
     return quality_mart.where(labelled & (F.col("product_key") != 0)).select(
         "product_key", "product_name", "reviews_count"
     )
+
+
+def top_rated_products(quality_mart: DataFrame, k: int = 10) -> DataFrame:
+    """The first k rows of the quality mart by rating, then reviews, then product key."""
+    order = [F.col("avg_rating").desc(), F.col("reviews_count").desc(), F.col("product_key").asc()]
+    return number_small(fill_defaults(quality_mart).orderBy(*order).limit(k), order, "position")

@@ -30,8 +30,12 @@ class BatchLog:
             return None
 
     def is_committed(self, batch_id: int) -> bool:
-        commits = self._commits()
-        return commits is not None and commits.where(F.col("batch_id") == batch_id).limit(1).count() > 0
+        """Whether the batch has a marker; no other batch's marker is read."""
+        try:
+            marker = self.spark.read.schema("attempt string").json(f"{self.root}/_commits/batch_id={batch_id}")
+        except AnalysisException:
+            return False
+        return marker.limit(1).count() > 0
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         """Write one micro-batch's rows unless that batch is already committed."""
