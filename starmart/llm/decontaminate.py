@@ -38,16 +38,14 @@ ITEM = T.StructType([T.StructField("item_words", WORDS), T.StructField("sequence
 PASSAGES = T.StructType([T.StructField("passages", T.ArrayType(SEQUENCES))])
 
 
-def _sequences(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the words and of all runs of ``SEED_WORDS`` words; no run if there are fewer."""
-    words = words_of(text)
-    runs = sequence_hashes(words, SEED_WORDS) if len(words) >= SEED_WORDS else np.zeros(0, np.uint64)
-    return sequence_hashes(words, 1) if words else runs, runs
+def _runs(words: list[bytes]) -> np.ndarray:
+    """Hashes of all runs of ``SEED_WORDS`` words; none if there are fewer words."""
+    return sequence_hashes(words, SEED_WORDS) if len(words) >= SEED_WORDS else np.zeros(0, np.uint64)
 
 
 def _as_lists(texts: list[str]) -> tuple[list, list]:
-    both = [_sequences(t) for t in texts]
-    return [w.view(np.int64).tolist() for w, _ in both], [s.view(np.int64).tolist() for _, s in both]
+    words = [words_of(t) for t in texts]
+    return [sequence_hashes(w, 1).view(np.int64).tolist() for w in words], [_runs(w).view(np.int64).tolist() for w in words]
 
 
 class PassageFinder:
@@ -59,12 +57,13 @@ class PassageFinder:
         self.maybe[self.sequences >> np.uint64(44)] = True
 
     def __call__(self, text: str) -> list[dict]:
-        words, runs = _sequences(text)
+        words = words_of(text)
+        runs = _runs(words)
         at = np.flatnonzero(self.maybe[runs >> np.uint64(44)])
         at = at[np.isin(runs[at], self.sequences)]
         if not len(at):
             return []
-        signed, found = words.view(np.int64), []
+        signed, found = sequence_hashes(words, 1).view(np.int64), []
         for near in np.split(at, np.flatnonzero(np.diff(at) > self.longest) + 1):
             start, end = max(near[0] - self.longest, 0), near[-1] + SEED_WORDS + self.longest
             found.append({"words": signed[start:end].tolist(), "sequences": np.unique(runs[near]).view(np.int64).tolist()})
