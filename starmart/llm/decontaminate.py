@@ -60,7 +60,9 @@ class PassageFinder:
         words = words_of(text)
         runs = _runs(words)
         at = np.flatnonzero(self.maybe[runs >> np.uint64(44)])
-        at = at[np.isin(runs[at], self.sequences)]
+        if len(at):
+            nearest = np.minimum(np.searchsorted(self.sequences, runs[at]), len(self.sequences) - 1)
+            at = at[self.sequences[nearest] == runs[at]]
         if not len(at):
             return []
         signed, found = sequence_hashes(words, 1).view(np.int64), []
