@@ -44,7 +44,7 @@ def _runs(words: list[bytes]) -> np.ndarray:
 
 
 def _as_lists(texts: list[str]) -> tuple[list, list]:
-    words = [words_of(t) for t in texts]
+    words = [words_of(t.lower()) for t in texts]
     return [sequence_hashes(w, 1).view(np.int64).tolist() for w in words], [_runs(w).view(np.int64).tolist() for w in words]
 
 
@@ -57,7 +57,7 @@ class PassageFinder:
         self.maybe[self.sequences >> np.uint64(44)] = True
 
     def __call__(self, text: str) -> list[dict]:
-        words = words_of(text)
+        words = words_of(text.lower())  # accented capitals too
         runs = _runs(words)
         at = np.flatnonzero(self.maybe[runs >> np.uint64(44)])
         if len(at):

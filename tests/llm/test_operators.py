@@ -72,8 +72,7 @@ def test_every_row_is_answered(docs, operators):
 
 def test_empty_tables_give_no_rows(docs, operators):
     for name, operator in operators.items():
-        if name != "urls":  # covered below: without labelled URLs nothing is mined
-            assert operator(docs.limit(0)).count() == 0, name
+        assert operator(docs.limit(0)).count() == 0, name
 
 
 def test_exact_copies(docs):
@@ -109,6 +108,13 @@ def test_edited_benchmark_item_is_found_in_parts(spark):
         assert found == {1: (8, True), 2: (None, False)}
 
 
+def test_benchmark_item_in_capitals_is_found(spark):
+    item = "él está aún más allá según ése último año"
+    docs = spark.createDataFrame([(1, f"Antes: {item.upper()} fin")], "doc_id bigint, text string")
+    items = spark.createDataFrame([(5, item)], "item_id bigint, text string")
+    assert [(r.item_id, r.score) for r in find_leaks(docs, items).collect()] == [(5, 1.0)]
+
+
 def test_listed_urls_follow_the_longest_rule(spark):
     expected = {
         "http://A.example.org/es/1?x": ("a.example.org", "/es/1", "example.org/es/", "block"),
