@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from starmart.llm.decontaminate import find_leaks
@@ -25,20 +26,32 @@ from starmart.sources.tables import read_table
 
 # A document stays if the probability of its likeliest language is at least this high.
 MIN_LANGUAGE_SCORE = 0.3
-ROW = "__row"
+FILE, PLACE = "__file", "__place"
+
+
+def _in_files(docs: DataFrame) -> DataFrame:
+    """``docs`` as read from files; written to the shared folder first if it comes from elsewhere."""
+    try:
+        docs.select("_metadata.row_index")
+    except AnalysisException:
+        path = scratch_path(docs.sparkSession, "documents")
+        docs.write.mode("overwrite").parquet(path)
+        return docs.sparkSession.read.parquet(path)
+    return docs
 
 
 def _without(docs: DataFrame, judge: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """``docs`` without the rows that ``judge`` returns.
 
-    Rows are numbered for this, as ids may be missing or repeated.  The numbers
-    to drop are broadcast if their measured size allows it.
+    Ids may be missing or repeated, so a row is known by its place in its file.
+    That stays the same when a lost task is run again, without a copy of the
+    texts.  The places to drop are broadcast if their measured size allows it.
     """
     checkpoint_root(docs.sparkSession)
-    numbered = docs.withColumn(ROW, F.monotonically_increasing_id()).checkpoint()
-    dropped = judge(numbered).select(ROW).checkpoint()
+    placed = _in_files(docs).withColumns({FILE: F.col("_metadata.file_path"), PLACE: F.col("_metadata.row_index")})
+    dropped = judge(placed).select(FILE, PLACE).checkpoint()
     side = F.broadcast(dropped) if measured_bytes(dropped) <= broadcast_limit(dropped) else dropped
-    return numbered.join(side, ROW, "left_anti").drop(ROW)
+    return placed.join(side, [FILE, PLACE], "left_anti").select(*docs.columns)
 
 
 def language_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,18 +62,18 @@ def language_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def exact_copy_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of equal texts."""
-    return _without(docs, lambda rows: group_exact_copies(rows, keep=(ROW,)).where(~F.col("kept")))
+    return _without(docs, lambda rows: group_exact_copies(rows, keep=(FILE, PLACE)).where(~F.col("kept")))
 
 
 def near_copy_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies."""
-    return _without(docs, lambda rows: group_similar(rows, keep=(ROW,)).where(~F.col("kept")))
+    return _without(docs, lambda rows: group_similar(rows, keep=(FILE, PLACE)).where(~F.col("kept")))
 
 
 def benchmark_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
     items = read_table(spark, sf_dir, "benchmark")
-    return _without(docs, lambda rows: find_leaks(rows, items, keep=(ROW,)).where("contaminated"))
+    return _without(docs, lambda rows: find_leaks(rows, items, keep=(FILE, PLACE)).where("contaminated"))
 
 
 def encoding_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -160,3 +160,13 @@ def test_pipeline_keeps_clean_documents_once(spark, odd):
     kept = tokens.count()
     texts = spark.read.parquet(f"{odd}/documents.parquet").where("text is not null").select(F.translate("text", " \n\t", "")).distinct().count()
     assert 0.8 * texts < kept <= texts
+
+
+def test_stages_keep_one_of_repeated_rows_from_memory_and_from_files(spark, docs, tmp_path):
+    docs.repartition(3).write.parquet(str(tmp_path / "docs"))
+    for rows in (docs, spark.read.parquet(str(tmp_path / "docs"))):
+        exact = corpus_pipeline.exact_copy_stage(spark, rows, "")
+        assert exact.columns == docs.columns
+        assert exact.count() == 6  # three equal texts, and a NULL beside an empty one
+        near = corpus_pipeline.near_copy_stage(spark, rows, "")
+        assert sorted(r.doc_id or 0 for r in near.collect()) == [1, 2, 3, 4, 6, 7]
