@@ -263,6 +263,11 @@ def category_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.category_monthly_revenue(star["dim_product"], star["dim_date"], star["fact_sales"])
 
 
+def store_supplier_mix(spark: SparkSession, folder: str) -> DataFrame:
+    star = read_star(spark, folder)
+    return analytics.store_supplier_mix(star["dim_store"], star["dim_supplier"], star["fact_sales"])
+
+
 def customer_cohorts(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.customer_cohorts(read_table(spark, folder, "dim_date"), read_table(spark, folder, "fact_sales"))
 

@@ -128,6 +128,23 @@ def category_monthly_revenue(dim_product: DataFrame, dim_date: DataFrame, fact:
     )
 
 
+def store_supplier_mix(dim_store: DataFrame, dim_supplier: DataFrame, fact: DataFrame) -> DataFrame:
+    """Revenue per store and supplier, and the supplier's share of the store's
+    revenue (0 if the store has none): whom a store depends on."""
+    pairs = fact.groupBy("store_key", "supplier_key").agg(
+        sum_or_zero("sale_total_price").alias("total_revenue"), F.count(F.lit(1)).cast("bigint").alias("orders_count")
+    )
+    named = pairs.join(dim_store.select("store_key", F.col("name").alias("store_name")), "store_key").join(
+        dim_supplier.select("supplier_key", F.col("name").alias("supplier_name")), "supplier_key"
+    )
+    # A store has one row per supplier here, however many sales it has.
+    of_store = F.sum("total_revenue").over(Window.partitionBy("store_key"))
+    share = F.coalesce(F.try_divide(F.col("total_revenue").cast("double"), of_store.cast("double")), F.lit(0.0))
+    return named.select(
+        "store_key", "supplier_key", "store_name", "supplier_name", "total_revenue", "orders_count", share.alias("revenue_share")
+    )
+
+
 CUSTOMER_ATTRIBUTES = [name for name, _ in CUSTOMER.attributes]
 
 

@@ -48,13 +48,12 @@ def publish_keyed(
     store: TableStore, marts: dict[str, DataFrame], load_time: _dt.datetime
 ) -> tuple[str, DataFrame]:
     """Fill, stamp and write each mart with one row per primary key; returns
-    (run id, counts read back).  A mart that repeats a key fails the run before
-    it commits."""
+    (run id, counts read back).  Keys are checked on the written tables, so each
+    mart is computed once; a repeated key fails the run before it commits."""
     run = store.begin()
     for name, mart in marts.items():
         key = MART_KEYS[name]
-        served = prepare_for_serving(mart, load_time)
-        _assert_unique(name, served, key)
-        store.write(run, name, served, hash_by=key[:1], sort_by=key[1:])
+        store.write(run, name, prepare_for_serving(mart, load_time), hash_by=key[:1], sort_by=key[1:])
+        _assert_unique(name, store.read(name, run), key)
     store.commit(run, list(marts))
     return run, row_counts({name: store.read(name, run) for name in marts}).withColumnRenamed("table_name", "mart")

@@ -9,6 +9,8 @@ import pytest
 
 from starmart.plans import analytics, checks, marts
 from starmart.schemas import STAR_DDL, columns_of, schema_of
+from starmart.sinks.serving import DuplicateKeyError, publish_keyed
+from starmart.sinks.versioned import TableStore
 
 DAYS = "date_key int, full_date date, month_num int, month_name string, year_num int, day_of_week int, day_name string, is_weekend boolean"
 
@@ -68,3 +70,16 @@ def test_keys_without_a_member_are_reported(spark):
     facts = [{"sale_key": 1, **keys}, {"sale_key": 2, **keys, "store_key": 9}, {"sale_key": 3, **keys, "date_key": None}]
     found = {tuple(r) for r in checks.foreign_key_violations(star_of(spark, fact_sales=facts, **dims)).collect()}
     assert found == {(2, "store_key", 9), (3, "date_key", None)}
+
+
+def test_repeated_key_leaves_the_published_mart_as_it_was(spark, tmp_path):
+    store, now = TableStore(spark, str(tmp_path)), dt.datetime(2024, 5, 1, 12)
+    months = "year_num int, month_num int, month_name string, total_revenue decimal(18,2)"
+    good = spark.createDataFrame([(2024, 2, None, None), (2024, 1, "", Decimal("1.50"))], months)
+    run, _ = publish_keyed(store, {"mart_sales_by_time": good}, now)
+    with pytest.raises(DuplicateKeyError):
+        publish_keyed(store, {"mart_sales_by_time": good.unionByName(good)}, now)
+    assert store.current_run() == run
+    assert {tuple(r) for r in store.read("mart_sales_by_time").collect()} == {
+        (2024, 2, "UNKNOWN", Decimal("0.00"), now), (2024, 1, "", Decimal("1.50"), now)
+    }
