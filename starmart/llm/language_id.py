@@ -24,7 +24,7 @@ from starmart.operators.lookup import lookup_join
 UNKNOWN = "und"
 STATE = 8
 # Bytes that are read from one empty state, and stretches that are read side by side.
-STRETCH, SIDE_BY_SIDE = 256, 4096
+STRETCH, SIDE_BY_SIDE = 256, 2048
 # Pieces sampled for each language (about), their characters, and training steps.
 SAMPLE, PIECE, STEPS, BATCH = 1500, 64, 250, 256
 

@@ -27,8 +27,8 @@ from starmart.llm.text_map import map_texts
 
 SPACE = "▁"
 # Entries kept in memory by a worker; beyond that a table starts anew.
-REMEMBERED_WORDS = 600_000
-REMEMBERED_PAIRS = 500_000
+REMEMBERED_WORDS = 250_000
+REMEMBERED_PAIRS = 400_000
 
 
 def _one_mark_per_byte(error: UnicodeDecodeError) -> tuple[str, int]:

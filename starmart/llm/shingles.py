@@ -9,7 +9,7 @@ import xxhash
 WORD_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 MIX_FACTOR = np.uint64(0xD6E8FEB86659FD93)
 # Words whose hash a worker keeps in memory; beyond that the table starts anew.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 250_000
 
 
 class WordHashes(dict):
