@@ -81,18 +81,25 @@ def tile_links(ids: list[int], sets: list[np.ndarray], percent: int = SIMILAR_PE
     """Links that connect all similar sets of a tile; at most one fewer than there are sets."""
     order = sorted(range(len(sets)), key=lambda i: -len(sets[i]))
     sizes = np.array([len(sets[i]) for i in order])
-    bits = max(64, 1 << int(sizes[0]).bit_length())
-    maps = bitmaps([sets[i] for i in order], bits)
+
+    def end_of_partners(i: int) -> int:
+        """Sizes fall, so partners end where the smaller set is too small for any overlap to do."""
+        return int(np.searchsorted(-sizes, -(percent * sizes[i] / 100), side="right"))
+
     group = np.arange(len(order))
     links = []
+    start = stop = 0
     for i in range(len(order) - 1):
-        # Sizes fall, so partners end where the smaller set is too small for any overlap to do.
-        end = np.searchsorted(-sizes, -(percent * sizes[i] / 100), side="right")
+        if i == stop:  # sets down to half this size, and their partners, get bitmaps of one width
+            start, stop = i, int(np.searchsorted(-sizes, -(sizes[i] / 2), side="right"))
+            bits = max(64, 1 << int(sizes[i]).bit_length())
+            maps = bitmaps([sets[k] for k in order[start : end_of_partners(stop - 1)]], bits)
+        end = end_of_partners(i)
         later = np.arange(i + 1, end)
         later = later[group[later] != group[i]]
         if not len(later):
             continue
-        differ = np.bitwise_count(maps[later] ^ maps[i]).sum(axis=1, dtype=np.int64)
+        differ = np.bitwise_count(maps[later - start] ^ maps[i - start]).sum(axis=1, dtype=np.int64)
         total = sizes[later] + sizes[i]
         overlap = (total - differ) // 2
         for j in later[100 * overlap >= percent * (total - overlap)]:

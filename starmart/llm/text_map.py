@@ -1,33 +1,33 @@
 """Applying a Python text function to every row, in Arrow batches.
 
-Spark partitions the rows; the function sees a part of one batch's texts at a
-time and returns one value per text and output column.  Columns to keep travel through
+Spark partitions the rows; the function sees one batch's texts at a time and
+returns one value per text and output column.  Columns to keep travel through
 unchanged, so no join is needed afterwards and repeated ids stay apart.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
-from itertools import chain, pairwise
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-# Bytes of text that a function sees at once, except for a single longer text.
-PART_BYTES = 2 << 20
+# Bytes of rows that are handed to Python at once, except for a single longer row.
+BATCH_BYTES = 4 << 20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
-def in_parts(batch: pa.RecordBatch, text: str) -> Iterator[pa.RecordBatch]:
-    """``batch`` in parts of about ``PART_BYTES`` of text, so that what a function makes of them stays small."""
-    sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
-    part = np.cumsum(sizes, dtype=np.int64) // PART_BYTES
-    starts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(part)]
-    for start, end in pairwise(starts):
-        yield batch.slice(start, end - start)
+def use_small_batches(spark: SparkSession) -> None:
+    """Lower the session's limit on Arrow batches to ``BATCH_BYTES``; a lower number stays.
+
+    Texts differ so much in length that a number of rows says little about the
+    memory that they and what is made of them take, in Spark and in Python.
+    """
+    limit = spark.conf.get(BATCH_SETTING, None)
+    if limit is None or not limit.isdecimal() or not 0 < int(limit) <= BATCH_BYTES:
+        spark.conf.set(BATCH_SETTING, str(BATCH_BYTES))
 
 
 def map_texts(
@@ -43,13 +43,14 @@ def map_texts(
     returns a list of values for each output column.  A kept column that has
     the name of an output gives way to it.
     """
+    use_small_batches(rows.sparkSession)
     kept = [c for c in dict.fromkeys(keep) if c not in outputs.names]
     source = rows.select(*dict.fromkeys([*kept, text]))
     schema = T.StructType([source.schema[c] for c in kept] + outputs.fields)
     types = to_arrow_schema(outputs)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chain.from_iterable(in_parts(b, text) for b in batches):
+        for batch in batches:
             texts = [t or "" for t in batch.column(text).to_pylist()]
             made = [pa.array(v, type=f.type) for v, f in zip(function(texts), types, strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column(c) for c in kept] + made, names=schema.names)
