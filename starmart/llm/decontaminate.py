@@ -2,20 +2,18 @@
 
 1. Documents are searched for the four-word sequences of all items; around the
    hits a passage is cut out.
-2. Of its sequences, an item takes those that are rare in the corpus as seeds.
-   Seeds join passages to items.
-3. Smith-Waterman alignment of the words scores each pair: 1 for each word in
+2. A passage is compared with every item that it shares a sequence with, however
+   common the sequence is: of a text edited throughout, little else may be left.
+3. Smith-Waterman alignment of the words scores a pair: 1 for each word in
    common, -1 for each one changed, added or left out, divided by the words of
-   the item.
+   the item.  Items with too few words in common to be the best are passed over.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql import types as T
 
@@ -25,17 +23,13 @@ from starmart.operators.lookup import DEFAULT_BROADCAST_LIMIT, measured_bytes
 from starmart.session import checkpoint_root
 
 SEED_WORDS = 4
-# An item's sequences up to this quantile of their frequency in the corpus are
-# seeds.  The commoner rest is a quarter of the item at most, too little to
-# contaminate a document by itself.
-RARE = 0.75
 # Aligned share of an item from which a document counts as contaminated.
 MIN_SCORE = 0.5
 
 WORDS = T.ArrayType(T.LongType())
-SEQUENCES = T.StructType([T.StructField("words", WORDS), T.StructField("sequences", WORDS)])
 ITEM = T.StructType([T.StructField("item_words", WORDS), T.StructField("sequences", WORDS)])
-PASSAGES = T.StructType([T.StructField("passages", T.ArrayType(SEQUENCES))])
+# Sorted, the best item comes last: of equal scores, that with the smallest id.
+BEST = T.StructType([T.StructField("best", T.StructType([T.StructField("score", T.DoubleType()), T.StructField("item", T.LongType())]))])
 
 
 def _runs(words: list[bytes]) -> np.ndarray:
@@ -48,15 +42,32 @@ def _as_lists(texts: list[str]) -> tuple[list, list]:
     return [sequence_hashes(w, 1).view(np.int64).tolist() for w in words], [_runs(w).view(np.int64).tolist() for w in words]
 
 
-class PassageFinder:
-    """Cuts out what may be a copy of an item."""
+def align(item: np.ndarray, passage: np.ndarray) -> float:
+    """The best local alignment of two word arrays, as a share of the item."""
+    place = np.arange(len(passage) + 1)
+    row, best = np.zeros(len(passage) + 1, np.int64), 0
+    for word in item:
+        new = np.maximum(row - 1, 0)
+        new[1:] = np.maximum(new[1:], row[:-1] + np.where(passage == word, 1, -1))
+        row = np.maximum.accumulate(new + place) - place  # words that only the passage has
+        best = max(best, int(row.max()))
+    return best / len(item)
+
 
-    def __init__(self, sequences: np.ndarray, longest: int):
-        self.sequences, self.longest = np.unique(sequences), longest
+class ItemFinder:
+    """Finds the item that fits a text best."""
+
+    def __init__(self, ids: list[int], words: list[list[int]], sequences: list[list[int]]):
+        self.ids, self.items = ids, [np.array(w, np.int64) for w in words]
+        self.longest = max(map(len, words), default=0)
+        runs = np.array([s for own in sequences for s in own], np.int64).view(np.uint64)
+        order = np.argsort(runs)
+        lengths = np.array([len(own) for own in sequences], np.int64)
+        self.sequences, self.owners = runs[order], np.repeat(np.arange(len(ids)), lengths)[order]
         self.maybe = np.zeros(1 << 20, bool)  # by the first 20 bits: most sequences are turned down here
         self.maybe[self.sequences >> np.uint64(44)] = True
 
-    def __call__(self, text: str) -> list[dict]:
+    def __call__(self, text: str) -> dict | None:
         words = words_of(text.lower())  # accented capitals too
         runs = _runs(words)
         at = np.flatnonzero(self.maybe[runs >> np.uint64(44)])
@@ -64,49 +75,25 @@ class PassageFinder:
             nearest = np.minimum(np.searchsorted(self.sequences, runs[at]), len(self.sequences) - 1)
             at = at[self.sequences[nearest] == runs[at]]
         if not len(at):
-            return []
-        signed, found = sequence_hashes(words, 1).view(np.int64), []
+            return None
+        signed, best = sequence_hashes(words, 1).view(np.int64), (0.0, 0)
         for near in np.split(at, np.flatnonzero(np.diff(at) > self.longest) + 1):
             start, end = max(near[0] - self.longest, 0), near[-1] + SEED_WORDS + self.longest
-            found.append({"words": signed[start:end].tolist(), "sequences": np.unique(runs[near]).view(np.int64).tolist()})
-        return found
-
-
-def align(item: np.ndarray, passage: np.ndarray) -> float:
-    """The best local alignment of two word arrays, as a share of the item."""
-    place = np.arange(len(passage) + 1)
-    row, best = np.zeros(len(passage) + 1, np.int64), 0
-    for word in item:
-        new = np.maximum(row - 1, 0)
-        new[1:] = np.maximum(new[1:], row[:-1] + np.where(passage == word, 1, -1))
-        row = np.maximum.accumulate(new + place) - place  # words that only the passage has
-        best = max(best, int(row.max()))
-    return best / len(item)
-
-
-def _align_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        pairs = zip(batch.column("item_words").to_pylist(), batch.column("words").to_pylist(), strict=True)
-        scores = pa.array([align(np.array(i), np.array(p)) for i, p in pairs], pa.float64())
-        yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("item_id"), scores], names=["row", "item_id", "score"])
-
-
-def _scores(staged: DataFrame, items: DataFrame) -> DataFrame:
-    """``row``, ``item_id`` and ``score`` of all passages and items that share a seed."""
-    passages = staged.select("row", F.posexplode("passages").alias("part", "passage")).select("row", "part", "passage.*")
-    hits = passages.select("row", "part", F.explode("sequences").alias("sequence"))
-    frequency = hits.groupBy("sequence").agg(F.count(F.lit(1)).alias("n"))
-    known = items.select("item_id", F.explode(F.array_distinct("sequences")).alias("sequence")).join(frequency, "sequence")
-    usual = known.groupBy("item_id").agg(F.percentile("n", F.lit(RARE)).alias("usual"))
-    seeds = known.join(usual, "item_id").where("n <= usual").select("sequence", "item_id")
-    # Seeds and items are within the limit that the caller has checked.
-    pairs = hits.join(F.broadcast(seeds), "sequence").select("row", "part", "item_id").distinct()
-    return (
-        pairs.join(passages.select("row", "part", "words"), ["row", "part"])
-        .join(F.broadcast(items.select("item_id", "item_words")), "item_id")
-        .select("row", "item_id", "item_words", "words")
-        .mapInArrow(_align_rows, "row bigint, item_id bigint, score double")
-    )
+            best = self._best(signed[start:end], np.unique(runs[near]), best)
+        return {"score": best[0], "item": best[1]}
+
+    def _best(self, passage: np.ndarray, shared: np.ndarray, best: tuple[float, int]) -> tuple[float, int]:
+        """The better of ``best`` and the items that have one of the ``shared`` sequences."""
+        first, last = np.searchsorted(self.sequences, shared), np.searchsorted(self.sequences, shared, "right")
+        items = np.unique(np.concatenate([self.owners[a:b] for a, b in zip(first, last, strict=True)]))
+        lengths = np.array([len(self.items[i]) for i in items])
+        common = np.isin(np.concatenate([self.items[i] for i in items]), passage)
+        most = np.add.reduceat(common, np.cumsum(lengths) - lengths, dtype=np.int64) / lengths  # no score is higher
+        for k in np.argsort(-most):
+            if most[k] < best[0]:
+                break
+            best = max(best, (align(self.items[items[k]], passage), -self.ids[items[k]]))
+        return best
 
 
 def find_leaks(
@@ -120,7 +107,7 @@ def find_leaks(
     """One row per input row: id, ``keep`` columns, ``item_id``, ``score``, ``contaminated``.
 
     ``item_id`` is the benchmark item that fits best, the smallest of equals
-    (NULL if no seed is found, with a score of 0).  Items of fewer than four
+    (NULL if no sequence is shared, with a score of 0).  Items of fewer than four
     words, or without id or text, are not searched for.  Items go to every
     task; if they measure more than ``item_limit`` bytes, they are searched for
     in several parts, one after the other.
@@ -135,15 +122,15 @@ def find_leaks(
     if parts > 1:  # the rows must keep their numbers from one search to the next
         numbered = numbered.checkpoint()
 
-    searched, scores = [], []
+    searched = []
     for part in range(parts):
         some = items.where(F.pmod(F.xxhash64("item_id"), F.lit(parts)) == part)
-        own = [r.sequences for r in some.select("sequences").collect()]
-        find = PassageFinder(np.array([s for sequences in own for s in sequences], np.int64).view(np.uint64), some.agg(F.max(F.size("item_words"))).first()[0] or 0)
-        searched.append(map_texts(numbered, lambda texts, find=find: ([find(t) for t in texts],), PASSAGES, text, ("row", *columns)).checkpoint())
-        scores.append(_scores(searched[-1], some))
-    best = reduce(DataFrame.unionByName, scores).groupBy("row").agg(F.max(F.struct("score", (-F.col("item_id")).alias("item"))).alias("best"))
+        own = some.select("item_id", "item_words", "sequences").collect()
+        find = ItemFinder([r.item_id for r in own], [r.item_words for r in own], [r.sequences for r in own])
+        searched.append(map_texts(numbered, lambda texts, find=find: ([find(t) for t in texts],), BEST, text, ("row", *columns)).checkpoint())
+    found = reduce(DataFrame.unionByName, [s.select("row", "best").where("best is not null") for s in searched])
+    best = found.groupBy("row").agg(F.max("best").alias("best"))
     score = F.coalesce("best.score", F.lit(0.0))
-    return searched[0].join(best, "row", "left").select(
+    return searched[0].drop("best").join(best, "row", "left").select(
         *columns, (-F.col("best.item")).alias("item_id"), score.alias("score"), (score >= MIN_SCORE).alias("contaminated")
     )

@@ -104,8 +104,16 @@ def test_edited_benchmark_item_is_found_in_parts(spark):
     items = spark.createDataFrame([(8, item), (9, "some other item of the benchmark that nobody has copied"), (10, None)], "item_id bigint, text string")
     for limit in (1 << 20, 300):
         found = {r.doc_id: (r.item_id, r.contaminated) for r in find_leaks(docs, items, item_limit=limit).collect()}
-        # What the two documents share is common here, so it is no seed.
-        assert found == {1: (8, True), 2: (None, False)}
+        assert found == {1: (8, True), 2: (8, False)}  # the second has 4 of the item's 18 words
+
+
+def test_edited_benchmark_item_is_found_however_often_it_is_copied(spark):
+    words = [f"w{i}" for i in range(24)]
+    edited = " ".join("other" if i % 5 == 4 else w for i, w in enumerate(words))  # 4 words changed
+    docs = spark.createDataFrame([(0, " ".join(words))] + [(i, f"copy {i} {edited}") for i in range(1, 31)], "doc_id bigint, text string")
+    items = spark.createDataFrame([(7, " ".join(words)), (8, "w0 w1 w2 w3 and nothing else of it"), (5, " ".join(words))], "item_id bigint, text string")
+    found = {r.doc_id: (r.item_id, r.score, r.contaminated) for r in find_leaks(docs, items).collect()}
+    assert found == {0: (5, 1.0, True), **{i: (5, 16 / 24, True) for i in range(1, 31)}}
 
 
 def test_benchmark_item_in_capitals_is_found(spark):
