@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import re
 import unicodedata
+from collections import defaultdict
+from collections.abc import Generator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -39,8 +41,9 @@ ENDS = {
 }
 # A block ends an open paragraph, unless one of these stands between them.
 PARAGRAPH_HOLDERS = frozenset({"td", "th", "table", "button", "object"})
-# Elements nested deeper than this are laid flat; their text stays.
-DEEPEST = 150
+# Lists and tables inside this many others are written line by line, without marks
+# and columns: their indentation would grow with the square of the depth.
+DEEPEST_LAYOUT = 100
 INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 SPACE = re.compile(r"[ \t\n\f\r]+")
 
@@ -56,14 +59,24 @@ class TreeBuilder(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.open = [Node("")]
+        self.places: defaultdict[str, list[int]] = defaultdict(list)  # of the open elements, by tag
+
+    def _open(self, node: Node) -> None:
+        self.places[node.tag].append(len(self.open))
+        self.open.append(node)
+
+    def _close(self, at: int) -> None:
+        while len(self.open) > at:
+            self.places[self.open.pop().tag].pop()
+
+    def _nearest(self, tags: set[str] | frozenset[str]) -> int:
+        """The place of the innermost open element with one of the tags; 0 if there is none."""
+        return max([self.places[t][-1] for t in tags if self.places[t]], default=0)
 
     def _end(self, tags: set[str] | frozenset[str], holders: set[str] | frozenset[str]) -> None:
-        for at in range(len(self.open) - 1, 0, -1):
-            if self.open[at].tag in tags:
-                del self.open[at:]
-                return
-            if self.open[at].tag in holders:
-                return
+        at = self._nearest(tags)
+        if at and at >= self._nearest(holders):
+            self._close(at)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in ENDS:
@@ -71,13 +84,13 @@ class TreeBuilder(HTMLParser):
         if tag in BLOCK:
             self._end({"p"}, PARAGRAPH_HOLDERS)
             if self.open[-1].tag == "head":
-                self.open.pop()
+                self._close(len(self.open) - 1)
         values = dict(attrs)
         hidden = tag in HIDDEN or "hidden" in values or bool(INVISIBLE.search(values.get("style") or ""))
         node = Node(tag, hidden or (tag == "input" and values.get("type") == "hidden"))
         self.open[-1].children.append(node)
-        if tag not in VOID and len(self.open) < DEEPEST:
-            self.open.append(node)
+        if tag not in VOID:
+            self._open(node)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)  # the slash means nothing in HTML
@@ -97,7 +110,8 @@ def _width(text: str) -> int:
 class Layout:
     """Lines of text; ``gap`` is the number of line ends due before the next text."""
 
-    def __init__(self):
+    def __init__(self, depth: int = 0):
+        self.depth = depth  # lists and tables around it
         self.parts: list[str] = []
         self.gap, self.space = 0, False
 
@@ -124,19 +138,41 @@ class Layout:
         return "".join(self.parts)
 
 
-def _rows(table: Node) -> list[list[str]]:
+# Elements nest to any depth, so what renders them does not call itself: it yields
+# the steps for inner elements to ``_run``, which sends back their results.
+Steps = Generator["Steps", object, object]
+
+
+def _run(steps: Steps) -> object:
+    waiting, result = [steps], None
+    while waiting:
+        try:
+            waiting.append(waiting[-1].send(result))
+            result = None
+        except StopIteration as end:
+            waiting.pop()
+            result = end.value
+    return result
+
+
+def _rows(table: Node) -> list[list[Node]]:
     rows = []
     for child in table.children:
         if isinstance(child, Node) and not child.hidden:
             if child.tag == "tr":
-                rows.append([_text(c) for c in child.children if isinstance(c, Node) and c.tag in ("td", "th") and not c.hidden])
+                rows.append([c for c in child.children if isinstance(c, Node) and c.tag in ("td", "th") and not c.hidden])
             elif child.tag in ("thead", "tbody", "tfoot"):
                 rows += _rows(child)
     return rows
 
 
-def _table(node: Node, out: Layout) -> None:
-    rows = [[cell.split("\n") for cell in row] for row in _rows(node)]
+def _table(node: Node, out: Layout) -> Steps:
+    rows = []
+    for cells in _rows(node):
+        rows.append([])
+        for cell in cells:
+            text = yield _text(cell, out.depth + 1)
+            rows[-1].append(text.split("\n"))
     widths = [max(_width(line) for row in rows if len(row) > k for line in row[k]) for k in range(max(map(len, rows), default=0))]
     for row in rows:
         for at in range(max(map(len, row), default=0)):
@@ -147,7 +183,7 @@ def _table(node: Node, out: Layout) -> None:
                 out.write(line)
 
 
-def _render(node: Node, out: Layout, preformatted: bool = False) -> None:
+def _render(node: Node, out: Layout, preformatted: bool = False) -> Steps:
     number = 0
     for child in node.children:
         if isinstance(child, str):
@@ -164,23 +200,26 @@ def _render(node: Node, out: Layout, preformatted: bool = False) -> None:
             continue
         lines = 2 if tag in SPACED and node.tag != "li" else int(tag in BLOCK)
         out.block(lines)
-        if tag == "table":
+        if out.depth >= DEEPEST_LAYOUT and tag in ("table", "li", "td", "th"):
+            out.space = True  # between cells
+            yield _render(child, out)
+        elif tag == "table":
             loose = Node("", children=[c for c in child.children if isinstance(c, str) or c.tag not in ("tr", "thead", "tbody", "tfoot")])
-            _render(loose, out)
-            _table(child, out)
+            yield _render(loose, out)
+            yield _table(child, out)
         elif tag == "li":
             number += 1
             mark = f"{number}. " if node.tag == "ol" else "- "
-            if item := _text(child):
+            if item := (yield _text(child, out.depth + 1)):
                 out.write(mark + item.replace("\n", "\n" + " " * len(mark)))
         else:
-            _render(child, out, preformatted or tag == "pre")
+            yield _render(child, out, preformatted or tag == "pre")
         out.block(lines)
 
 
-def _text(node: Node) -> str:
-    out = Layout()
-    _render(node, out)
+def _text(node: Node, depth: int = 0) -> Steps:
+    out = Layout(depth)
+    yield _render(node, out)
     return out.text()
 
 
@@ -189,7 +228,7 @@ def visible_text(html: str) -> str:
     builder = TreeBuilder()
     builder.feed(html)
     builder.close()
-    return _text(builder.open[0])
+    return _run(_text(builder.open[0]))
 
 
 def extract_text(pages: DataFrame, html: str = "html", keep: tuple[str, ...] = ("page_id",)) -> DataFrame:

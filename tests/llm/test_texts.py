@@ -93,6 +93,14 @@ def test_page_layout():
     assert visible_text("<div>" * 5000 + "deep") == "deep"
 
 
+def test_deep_elements_are_laid_out_like_others():
+    for depth in (147, 148, 149, 150, 20_000):
+        page = "<font>" * depth + "<p>a<script>no()</script><b hidden>no</b><table><tr><td>1<td>2</table>"
+        assert visible_text(page) == "a\n\n1  2"
+    for nested in ("<ul><li>x", "<table><tr><td>x<td>"):
+        assert visible_text(nested * 5000).count("x") == 5000
+
+
 def test_alignment_is_a_share_of_the_item():
     item = np.arange(20)
     assert align(item, np.concatenate([[99], item, [98]])) == 1.0
