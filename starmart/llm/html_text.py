@@ -39,6 +39,14 @@ ENDS = {
     "option": ({"option"}, {"select"}),
     "body": ({"head"}, {"html"}),
 }
+# Parts of a table, and what may hold them.  Whatever else is open in between, such
+# as a form around cells, ends there.
+ROW_GROUPS = frozenset({"thead", "tbody", "tfoot"})
+TABLE_PARTS = {
+    **dict.fromkeys(("td", "th"), ROW_GROUPS | {"table", "tr"}),
+    "tr": ROW_GROUPS | {"table"},
+    **dict.fromkeys((*ROW_GROUPS, "caption"), frozenset({"table"})),
+}
 # A block ends an open paragraph, unless one of these stands between them.
 PARAGRAPH_HOLDERS = frozenset({"td", "th", "table", "button", "object"})
 # Lists and tables inside this many others are written line by line, without marks
@@ -78,6 +86,16 @@ class TreeBuilder(HTMLParser):
         if at and at >= self._nearest(holders):
             self._close(at)
 
+    def _enter_table(self, tag: str) -> None:
+        """Go back to the element of the open table that may hold ``tag``; cells get a row if they have none."""
+        at = self._nearest(TABLE_PARTS[tag])
+        if at > self._nearest(HIDDEN):
+            self._close(at + 1)
+            if tag in ("td", "th") and self.open[-1].tag != "tr":
+                row = Node("tr")
+                self.open[-1].children.append(row)
+                self._open(row)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in ENDS:
             self._end(*ENDS[tag])
@@ -85,6 +103,8 @@ class TreeBuilder(HTMLParser):
             self._end({"p"}, PARAGRAPH_HOLDERS)
             if self.open[-1].tag == "head":
                 self._close(len(self.open) - 1)
+        if tag in TABLE_PARTS:
+            self._enter_table(tag)
         values = dict(attrs)
         hidden = tag in HIDDEN or "hidden" in values or bool(INVISIBLE.search(values.get("style") or ""))
         node = Node(tag, hidden or (tag == "input" and values.get("type") == "hidden"))
@@ -155,20 +175,29 @@ def _run(steps: Steps) -> object:
     return result
 
 
-def _rows(table: Node) -> list[list[Node]]:
-    rows = []
+def _rows(table: Node) -> tuple[list[list[Node]], list[Node | str]]:
+    """The cells of each row, and what stands outside of cells."""
+    rows, loose = [], []
     for child in table.children:
-        if isinstance(child, Node) and not child.hidden:
-            if child.tag == "tr":
-                rows.append([c for c in child.children if isinstance(c, Node) and c.tag in ("td", "th") and not c.hidden])
-            elif child.tag in ("thead", "tbody", "tfoot"):
-                rows += _rows(child)
-    return rows
+        if isinstance(child, str) or (child.tag != "tr" and child.tag not in ROW_GROUPS):
+            loose.append(child)
+        elif child.hidden:
+            continue
+        elif child.tag == "tr":
+            rows.append([c for c in child.children if isinstance(c, Node) and c.tag in ("td", "th") and not c.hidden])
+            loose += [c for c in child.children if isinstance(c, str) or c.tag not in ("td", "th")]
+        else:
+            inner, outside = _rows(child)
+            rows += inner
+            loose += outside
+    return rows, loose
 
 
 def _table(node: Node, out: Layout) -> Steps:
+    found, loose = _rows(node)
+    yield _render(Node("", children=loose), out)  # browsers show it before the table
     rows = []
-    for cells in _rows(node):
+    for cells in found:
         rows.append([])
         for cell in cells:
             text = yield _text(cell, out.depth + 1)
@@ -204,8 +233,6 @@ def _render(node: Node, out: Layout, preformatted: bool = False) -> Steps:
             out.space = True  # between cells
             yield _render(child, out)
         elif tag == "table":
-            loose = Node("", children=[c for c in child.children if isinstance(c, str) or c.tag not in ("tr", "thead", "tbody", "tfoot")])
-            yield _render(loose, out)
             yield _table(child, out)
         elif tag == "li":
             number += 1

@@ -93,6 +93,20 @@ def test_page_layout():
     assert visible_text("<div>" * 5000 + "deep") == "deep"
 
 
+def test_tables_keep_what_is_not_in_cells_and_cells_in_other_elements():
+    cells = "<td>1<td>2"
+    for table in (
+        f"<tr><form>{cells}</form></tr><tr>{cells}</tr>",
+        f"<tbody><form><tr>{cells}</tr><tr>{cells}</tr></form></tbody>",
+        f"<form><tbody><tr>{cells}<tr><div><b>{cells}</b></div>",
+        f"<tbody>{cells}</tbody><tr>{cells}",
+        f"<template><tr><td>no</td></tr></template><tr>{cells}<tr hidden>no<td>no</tr><tr>{cells}",
+    ):
+        assert visible_text(f"<table>{table}</table>end") == "1  2\n1  2\n\nend"
+    page = f"<table><tr>loose <a href=x>link</a>{cells}</tr><tbody>more<tr>{cells}</table>"
+    assert visible_text(page) == "loose linkmore\n1  2\n1  2"
+
+
 def test_deep_elements_are_laid_out_like_others():
     for depth in (147, 148, 149, 150, 20_000):
         page = "<font>" * depth + "<p>a<script>no()</script><b hidden>no</b><table><tr><td>1<td>2</table>"
