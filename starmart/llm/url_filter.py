@@ -51,7 +51,7 @@ def longest_rule(host: Column, path: Column, rules: Mapping[str, str]) -> Column
 
 def url_tokens(host: Column, path: Column) -> Column:
     """Distinct labels of the host and words of the path, each marked with where it stands."""
-    labels = F.transform(F.split(host, r"\\."), lambda t: F.concat(F.lit("host:"), t))
+    labels = F.transform(F.split(host, r"\."), lambda t: F.concat(F.lit("host:"), t))
     words = F.transform(F.split(path, "[^A-Za-z0-9]+"), lambda t: F.concat(F.lit("path:"), t))
     return F.filter(F.array_distinct(F.concat(labels, words)), lambda t: ~t.endswith(":"))
 

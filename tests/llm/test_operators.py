@@ -140,6 +140,13 @@ def test_listed_urls_follow_the_longest_rule(spark):
         assert found[i][3] in ([answer[3]] if answer[2] else ["allow", "block"])
 
 
+def test_rules_mined_from_host_labels_reach_unlisted_hosts(spark):
+    urls = [f"http://a{i}.ads.bad.com/" for i in range(20)] + [f"http://b{i}.good.org/" for i in range(20)] + ["http://ads.other.net/"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id bigint, url string")
+    found = judge_urls(pages, {"bad.com/": "block", "good.org/": "allow"}).where("rule is null").collect()
+    assert [(r.host, r.verdict, r.rule_tokens) for r in found] == [("ads.other.net", "block", ["host:ads"])]
+
+
 def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 40)] + [(100, 101), (101, 100), (7, 7)], "a bigint, b bigint")
     found = {r.vertex: r.root for r in connected_components(links).collect()}
