@@ -44,6 +44,7 @@ def secrets(spark: SparkSession, folder: str) -> DataFrame:
         spans.as_text(F.col("spans")).alias("spans"),
         "n_live",
         "n_example",
+        "live_repositories",
     )
 
 

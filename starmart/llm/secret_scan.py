@@ -66,11 +66,13 @@ def _matches(text: Column, kind: str) -> Column:
 
 
 def scan_secrets(docs: DataFrame, text: str = "text", id_col: str = "doc_id", repository: str = "doc_id", owner: str = "source") -> DataFrame:
-    """One row per input row: the id, ``spans``, ``n_live`` and ``n_example``.
+    """One row per input row: the id, ``spans``, ``n_live``, ``n_example`` and ``live_repositories``.
 
     ``spans`` holds the pattern matches and, for each value that one owner
     alone has and that looks random, a span ``live`` over the same characters.
-    ``n_example`` counts values that at least three owners have.  NULL texts
+    ``n_example`` counts values that at least three owners have.
+    ``live_repositories`` is the largest number of repositories that one of the
+    live values stands in: an owner's own example may stand in many.  NULL texts
     have no spans; rows without an owner count as one owner.
     """
     checkpoint_root(docs.sparkSession)
@@ -104,6 +106,7 @@ def scan_secrets(docs: DataFrame, text: str = "text", id_col: str = "doc_id", re
         .agg(
             F.collect_set(F.when(live, F.struct("start", F.lit(KINDS.index("live")).alias("order"), "end"))).alias("live"),
             F.count_if(example).alias("n_example"),
+            F.max(F.when(live, F.col("repositories"))).alias("live_repositories"),
         )
     )
     plain = F.transform("found", lambda c: F.struct(c["start"], c["order"], c["end"]))
@@ -114,4 +117,5 @@ def scan_secrets(docs: DataFrame, text: str = "text", id_col: str = "doc_id", re
         F.transform(spans, lambda s: F.struct(kinds[s["order"]].alias("kind"), s["start"], s["end"])).cast(SPANS).alias("spans"),
         F.coalesce(F.size("live"), F.lit(0)).cast("bigint").alias("n_live"),
         F.coalesce("n_example", F.lit(0)).cast("bigint").alias("n_example"),
+        F.coalesce("live_repositories", F.lit(0)).cast("bigint").alias("live_repositories"),
     )

@@ -97,6 +97,13 @@ def test_a_value_of_one_owner_is_live_and_one_of_many_an_example(spark):
     assert [s.kind for s in found[0].spans] == ["assign", "live"]
 
 
+def test_live_values_come_with_the_repositories_that_hold_them(spark):
+    # The credentials are made up for the test.
+    rows = [(i, KEY, "one") for i in range(5)] + [(5, "token: abcdEFGH12345678", "one"), (6, "none", "one")]
+    found = scan_secrets(spark.createDataFrame(rows, "doc_id bigint, text string, source string")).collect()
+    assert {r.doc_id: (r.n_live, r.live_repositories) for r in found} == {**{i: (1, 5) for i in range(5)}, 5: (1, 1), 6: (0, 0)}
+
+
 def test_edited_benchmark_item_is_found_in_parts(spark):
     item = "the quick brown fox jumps over the lazy dog while seven small birds sing in the old tree"
     edited = "before it " + item.replace("small", "tiny").replace("old ", "") + " and after"
