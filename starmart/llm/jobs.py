@@ -1,9 +1,9 @@
 """Runnable jobs over a folder of corpus tables: each takes a session and the folder.
 
 The folder holds ``documents.parquet`` (doc_id, text, lang, source),
-``pages.parquet`` (page_id, url, html) and ``benchmark.parquet`` (item_id,
-text).  The folder of tokenizer files defaults to the environment variable
-TOKENIZER_DIR.
+``pages.parquet`` (page_id, url, html), ``benchmark.parquet`` (item_id, text)
+and ``embeddings.parquet`` (vec_id, embedding, label).  The folder of tokenizer
+files defaults to the environment variable TOKENIZER_DIR.
 """
 
 from __future__ import annotations
@@ -20,9 +20,12 @@ from starmart.llm.jaccard_join import group_similar
 from starmart.llm.language_id import held_out, identify_languages, train_tagger
 from starmart.llm.personal_data import scan_personal_data
 from starmart.llm.piece_codec import encode_pieces
+from starmart.llm.ranked_search import rank_documents
+from starmart.llm.repeated_text import remove_repeats
 from starmart.llm.secret_scan import scan_secrets
 from starmart.llm.token_count import count_tokens
 from starmart.llm.url_filter import judge_urls
+from starmart.llm.vector_codes import compress_vectors
 from starmart.sources.tables import read_table
 
 # Documents of more tokens than this do not fit a training sequence.
@@ -104,3 +107,19 @@ def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The visible text of every page."""
     return extract_text(read_table(spark, folder, "pages"))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return rank_documents(read_table(spark, folder, "benchmark"), read_table(spark, folder, "documents"))
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """A four-byte code for every usable embedding, and how far it is off."""
+    return compress_vectors(read_table(spark, folder, "embeddings"))
+
+
+def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document stands in an earlier one, and a digest of what stays."""
+    left = remove_repeats(read_table(spark, folder, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
