@@ -9,8 +9,9 @@ are told by their digest; the trees hold one document of each text.
 2. Suffixes are split by a prefix of variable length: eight words, or eighteen
    if too many suffixes for one task begin with the same eight.  If too many
    begin with the same eighteen, the prefix grows to the whole window; then all
-   suffixes of a group are equal, and Spark finds their first document without
-   bringing them together.  Prefixes that occur once are dropped.
+   suffixes of a group are equal, and only their first document is needed, which
+   Spark finds without bringing them together.  It is broadcast for the most
+   frequent windows.  Prefixes that occur once are dropped.
 3. A task sorts the suffixes of its groups.  The number of words that
    neighbours share gives the nodes of the suffix tree: suffixes below a node of
    depth d are a run of neighbours with at least d words in common.  The same is
@@ -41,7 +42,10 @@ WINDOW = 50
 SHORT_PREFIX, LONG_PREFIX = 8, 18
 CHOICES = WINDOW - LONG_PREFIX + 1
 # Suffixes that one group may hold; a task sorts about as many at once.
-GROUP_SUFFIXES = 5_000
+GROUP_SUFFIXES = 2_000
+# A window that makes up more than one in this many of the windows with a grown
+# prefix is frequent; there are never more such windows.
+FREQUENT_WINDOWS = 100_000
 # Stands for a missing document id, which counts as larger than all others.
 NO_ID = (1 << 63) - 1
 
@@ -67,24 +71,68 @@ def _places_of(texts: list[str]) -> list[tuple]:
 
 
 def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The words around each place; for a prefix that has grown to the whole window, one row per window."""
+    """The words of all windows that picked each place."""
     names = ["group", "doc", "digest", "low", "high", "place", "words"]
     for batch in batches:
         for doc, digest, text, places in zip(*(batch.column(c).to_pylist() for c in ("doc", "digest", "text", "places")), strict=True):
             words = text.encode().split()
-            rows = []
-            for p in places:
-                low, high, place = p["low"], p["high"], p["place"]
-                if p["group"] is not None:
-                    rows.append((p["group"].to_bytes(8, "little", signed=True), doc, digest, low, high, place, b" ".join(words[low : high + WINDOW])))
-                    continue
-                for start in range(low, high + 1):
-                    whole = blake2b(b" ".join(words[start : start + WINDOW]), digest_size=16).digest()
-                    rows.append((whole, doc, digest, start, start, start, None))
-            for at in range(0, len(rows), GROUP_SUFFIXES):
-                columns = zip(*rows[at : at + GROUP_SUFFIXES], strict=True)
-                kinds = [pa.binary(), pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=names)
+            for at in range(0, len(places), GROUP_SUFFIXES):
+                some = places[at : at + GROUP_SUFFIXES]
+                group, low, high, place = ([p[c] for p in some] for c in ("group", "low", "high", "place"))
+                cut = [b" ".join(words[i : j + WINDOW]) for i, j in zip(low, high, strict=True)]
+                numbers = [pa.array(c, pa.int64()) for c in (group, [doc] * len(some), low, high, place)]
+                yield pa.RecordBatch.from_arrays(
+                    [*numbers[:2], pa.array([digest] * len(some), pa.string()), *numbers[2:], pa.array(cut, pa.binary())], names=names
+                )
+
+
+def _whole_windows(frequent: dict[bytes, int]):
+    """Splits suffixes into their windows.
+
+    A window in ``frequent`` (with its first document) comes out without its
+    digest, and only if it is a repeat."""
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            windows, docs, digests, starts, ends = [], [], [], [], []
+            for doc, digest, low, text in zip(*(batch.column(c).to_pylist() for c in ("doc", "digest", "low", "words")), strict=True):
+                words = text.split()
+                open_end = None
+                for i in range(len(words) - WINDOW + 1):
+                    window = blake2b(b" ".join(words[i : i + WINDOW]), digest_size=16).digest()
+                    first = frequent.get(window)
+                    if first is not None and first >= doc:
+                        continue
+                    if first is not None and open_end == i:  # goes on where the last repeat stands
+                        ends[-1] += 1
+                        open_end += 1
+                        continue
+                    open_end = None if first is None else i + 1
+                    windows.append(window if first is None else None)
+                    docs.append(doc)
+                    digests.append(digest)
+                    starts.append(low + i)
+                    ends.append(low + i + WINDOW)
+            columns = [pa.array(windows, pa.binary()), pa.array(docs, pa.int64()), pa.array(digests, pa.string()), pa.array(starts, pa.int64()), pa.array(ends, pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, names=["window", "doc", "digest", "start", "end"])
+
+    return split
+
+
+def _frequent_repeats(suffixes: DataFrame) -> DataFrame:
+    """Repeats among suffixes whose prefix has grown to the whole window."""
+    schema = "window binary, doc bigint, digest string, start bigint, end bigint"
+    firsts = (
+        suffixes.mapInArrow(_whole_windows({}), schema).groupBy("window")
+        .agg(F.min("doc").alias("least"), F.max("doc").alias("most"), F.count(F.lit(1)).alias("n"))
+        .where("most > least").drop("most").checkpoint()
+    )
+    total = firsts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n")).first()["n"]
+    often = F.col("n") > total // FREQUENT_WINDOWS
+    frequent = {bytes(r.window): r.least for r in firsts.where(often).collect()}  # FREQUENT_WINDOWS at most
+    windows = suffixes.mapInArrow(_whole_windows(frequent), schema)
+    others = lookup_join(windows.where("window IS NOT NULL"), firsts.where(~often).drop("n"), ["window"]).where("doc > least")
+    return windows.where("window IS NULL").select("digest", "start", "end").unionByName(others.select("digest", "start", "end"))
 
 
 def _nodes(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -206,30 +254,31 @@ def remove_repeats(docs: DataFrame, text: str = "text", id_col: str = "doc_id")
     texts = marked.where(~F.col("copy")).select("doc", "digest", "text")
 
     places = _repeated_places(texts, scratch_path(spark, "suffix-places"))
-    side = F.broadcast(places) if _bytes_of(places, "places") <= broadcast_limit(places) else places
-    suffixes = texts.join(side, "digest").mapInArrow(
-        _suffixes, "group binary, doc bigint, digest string, low bigint, high bigint, place bigint, words binary"
-    )
     folder = scratch_path(spark, "suffixes")
-    suffixes.write.mode("overwrite").parquet(folder)
+    _listed(texts, places)[0].join(places, "digest").mapInArrow(
+        _suffixes, "group bigint, doc bigint, digest string, low bigint, high bigint, place bigint, words binary"
+    ).write.mode("overwrite").parquet(folder)
     suffixes = spark.read.parquet(folder)
 
-    in_trees = suffixes.where("words IS NOT NULL").repartition("group").sortWithinPartitions("group")
+    in_trees = suffixes.where("group IS NOT NULL").repartition("group").sortWithinPartitions("group")
     repeats = in_trees.mapInArrow(_repeats_of_groups, "digest string, start bigint, end bigint")
-    windows = suffixes.where("words IS NULL").select("group", "doc", "digest", F.col("low").alias("start"))
-    firsts = windows.groupBy("group").agg(F.min("doc").alias("least"), F.max("doc").alias("most")).where("most > least").drop("most").checkpoint()
-    frequent = lookup_join(windows, firsts, ["group"]).where(F.col("doc") > F.col("least"))
-    repeats = repeats.unionByName(frequent.select("digest", "start", (F.col("start") + WINDOW).alias("end")))
+    repeats = repeats.unionByName(_frequent_repeats(suffixes.where("group IS NULL")))
 
     spans = repeats.groupBy("digest").agg(F.collect_set(F.struct("start", "end")).alias("spans")).checkpoint()
-    side = F.broadcast(spans) if _bytes_of(spans, "spans") <= broadcast_limit(spans) else spans
-    id_type = rows.schema["id"].dataType.simpleString()
     # A later copy of a text goes as a whole, whatever its first document keeps.
-    return marked.join(side, "digest", "left").select("id", "text", "copy", "spans").mapInArrow(
-        _without_repeats, f"id {id_type}, n_words bigint, n_removed bigint, kept binary"
-    ).withColumnRenamed("id", id_col)
+    changed, same = _listed(marked, spans)
+    answered = changed.join(spans, "digest", "left").select("id", "text", "copy", "spans")
+    if same is not None:
+        answered = answered.unionByName(same.select("id", "text", "copy", F.lit(None).cast(spans.schema["spans"].dataType).alias("spans")))
+    id_type = rows.schema["id"].dataType.simpleString()
+    return answered.mapInArrow(_without_repeats, f"id {id_type}, n_words bigint, n_removed bigint, kept binary").withColumnRenamed("id", id_col)
+
 
+def _listed(texts: DataFrame, lists: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The ``texts`` whose digest is in ``lists``, which alone need to be shuffled, and the others.
 
-def _bytes_of(df: DataFrame, listed: str) -> int:
-    """The measured size of rows with a list of structs of numbers."""
-    return measured_bytes(df.select("digest", F.explode(listed).alias("one")).select("digest", "one.*"))
+    All of them and None if the digests are too many to broadcast."""
+    digests = lists.select("digest")
+    if measured_bytes(digests) > broadcast_limit(digests):
+        return texts, None
+    return texts.join(F.broadcast(digests), "digest", "left_semi"), texts.join(F.broadcast(digests), "digest", "left_anti")

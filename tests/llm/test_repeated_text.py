@@ -54,10 +54,11 @@ def made_up_texts():
     return rows + [(7, None), (8, ""), (9, "   "), (None, same), (None, same), (0, rows[0][1]), (0, same), (100, same), (100, same)]
 
 
-@pytest.mark.parametrize("group", [repeated_text.GROUP_SUFFIXES, 4])
-def test_equals_a_search_for_every_window(spark, monkeypatch, group):
-    """Also with groups so small that prefixes grow to whole windows."""
+@pytest.mark.parametrize("group, frequent", [(repeated_text.GROUP_SUFFIXES, 1), (4, repeated_text.FREQUENT_WINDOWS), (4, 500)])
+def test_equals_a_search_for_every_window(spark, monkeypatch, group, frequent):
+    """Also with groups so small that prefixes grow to whole windows, all or some of them frequent."""
     monkeypatch.setattr(repeated_text, "GROUP_SUFFIXES", group)
+    monkeypatch.setattr(repeated_text, "FREQUENT_WINDOWS", frequent)
     rows = made_up_texts()
     docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id bigint, text string, digest string").repartition(5)
     got = sorted([(r.doc_id, r.n_words, r.n_removed, bytes(r.kept)) for r in remove_repeats(docs).collect()], key=repr)
