@@ -49,6 +49,9 @@ FREQUENT_WINDOWS = 100_000
 # Stands for a missing document id, which counts as larger than all others.
 NO_ID = (1 << 63) - 1
 
+# Different windows that a task counts before it hands on what it has.
+WINDOWS_HELD = 50_000
+
 LONGS = T.ArrayType(T.LongType())
 PLACES = T.StructType([T.StructField(c, LONGS) for c in ("place", "low", "high", "short", "long")])
 
@@ -86,6 +89,32 @@ def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 )
 
 
+def _digests(words: list[bytes]) -> Iterator[bytes]:
+    for i in range(len(words) - WINDOW + 1):
+        yield blake2b(b" ".join(words[i : i + WINDOW]), digest_size=16).digest()
+
+
+def _count_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The smallest and largest document of each window, and how often it occurs, as far as a task sees."""
+    held: dict[bytes, list[int]] = {}
+
+    def counted() -> pa.RecordBatch:
+        least, most, n = zip(*held.values(), strict=True)
+        columns = [pa.array(list(held), pa.binary()), *[pa.array(c, pa.int64()) for c in (least, most, n)]]
+        return pa.RecordBatch.from_arrays(columns, names=["window", "least", "most", "n"])
+
+    for batch in batches:
+        for doc, text in zip(batch.column("doc").to_pylist(), batch.column("words").to_pylist(), strict=True):
+            for window in _digests(text.split()):
+                seen = held.setdefault(window, [doc, doc, 0])
+                seen[:] = min(seen[0], doc), max(seen[1], doc), seen[2] + 1
+            if len(held) > WINDOWS_HELD:
+                yield counted()
+                held.clear()
+    if held:
+        yield counted()
+
+
 def _whole_windows(frequent: dict[bytes, int]):
     """Splits suffixes into their windows.
 
@@ -96,10 +125,8 @@ def _whole_windows(frequent: dict[bytes, int]):
         for batch in batches:
             windows, docs, digests, starts, ends = [], [], [], [], []
             for doc, digest, low, text in zip(*(batch.column(c).to_pylist() for c in ("doc", "digest", "low", "words")), strict=True):
-                words = text.split()
                 open_end = None
-                for i in range(len(words) - WINDOW + 1):
-                    window = blake2b(b" ".join(words[i : i + WINDOW]), digest_size=16).digest()
+                for i, window in enumerate(_digests(text.split())):
                     first = frequent.get(window)
                     if first is not None and first >= doc:
                         continue
@@ -123,8 +150,8 @@ def _frequent_repeats(suffixes: DataFrame) -> DataFrame:
     """Repeats among suffixes whose prefix has grown to the whole window."""
     schema = "window binary, doc bigint, digest string, start bigint, end bigint"
     firsts = (
-        suffixes.mapInArrow(_whole_windows({}), schema).groupBy("window")
-        .agg(F.min("doc").alias("least"), F.max("doc").alias("most"), F.count(F.lit(1)).alias("n"))
+        suffixes.select("doc", "words").mapInArrow(_count_windows, "window binary, least bigint, most bigint, n bigint").groupBy("window")
+        .agg(F.min("least").alias("least"), F.max("most").alias("most"), F.sum("n").alias("n"))
         .where("most > least").drop("most").checkpoint()
     )
     total = firsts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n")).first()["n"]
