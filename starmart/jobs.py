@@ -13,7 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from starmart.plans import analytics, checks, marts, profiling, reports
+from starmart.plans import analytics, checks, duplicate_members, marts, prices, profiling, reports, segments
 from starmart.plans import dimensions as dims
 from starmart.plans import fact as fact_mod
 from starmart.plans.publish import load_time_now, prepare_for_serving
@@ -107,6 +107,16 @@ def merged_member_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.merged_member_conflicts(_typed(spark, folder))
 
 
+def resolve_duplicate_members(spark: SparkSession, folder: str) -> DataFrame:
+    """Stores and suppliers that the load split into several members, grouped."""
+    return duplicate_members.resolve_duplicate_members(_typed(spark, folder))
+
+
+def product_price_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every price that a product had, for how long, and what was sold meanwhile."""
+    return prices.product_price_history(_typed(spark, folder))
+
+
 def dim_customer_diff(spark: SparkSession, folder: str) -> DataFrame:
     """Stored customer dimension against one freshly built from the feed."""
     fresh = dims.build_dim_customer(spark, _typed(spark, folder))
@@ -272,6 +282,11 @@ def customer_cohorts(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.customer_cohorts(read_table(spark, folder, "dim_date"), read_table(spark, folder, "fact_sales"))
 
 
+def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """How recently, how often and for how much each customer bought, as scores from 1 to 5."""
+    return segments.customer_segments(read_table(spark, folder, "dim_date"), read_table(spark, folder, "fact_sales"))
+
+
 def product_monthly_rank(spark: SparkSession, folder: str) -> DataFrame:
     star = read_star(spark, folder)
     return analytics.product_monthly_rank(star["dim_product"], star["dim_date"], star["fact_sales"])
