@@ -1,45 +1,100 @@
 """Finding training documents that hold benchmark items, also edited ones.
 
-1. Documents are searched for the four-word sequences of all items; around the
-   hits a passage is cut out.
-2. A passage is compared with every item that it shares a sequence with, however
-   common the sequence is: of a text edited throughout, little else may be left.
-3. Smith-Waterman alignment of the words scores a pair: 1 for each word in
-   common, -1 for each one changed, added or left out, divided by the words of
-   the item.  Items with too few words in common to be the best are passed over.
+Smith-Waterman alignment of the words scores a passage against an item: 1 for
+each word in common, -1 for each one changed, added or left out, divided by the
+words of the item.  Rare pairs of neighbouring words tell which passages to align:
+
+1. Count how many documents hold each word pair of the items.
+2. e edits leave at most e + 1 unbroken pieces.  So a passage that reaches the
+   wanted score holds at least a certain number of an item's pairs, and must hold
+   one of any set that leaves out fewer than that.  The item's rarest pairs make
+   up that set, its seeds.  No passage is lost, and common pairs are never searched.
+3. Join passages and items by seed, and align them.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql import types as T
 
 from starmart.llm.shingles import sequence_hashes, words_of
 from starmart.llm.text_map import map_texts
-from starmart.operators.lookup import DEFAULT_BROADCAST_LIMIT, measured_bytes
+from starmart.operators.lookup import broadcast_limit, measured_bytes
 from starmart.session import checkpoint_root
 
-SEED_WORDS = 4
 # Aligned share of an item from which a document counts as contaminated.
 MIN_SCORE = 0.5
+# Tasks turn down most pairs by their first bits, in a table that stays this small for any benchmark.
+FILTER_BITS = 20
 
-WORDS = T.ArrayType(T.LongType())
-ITEM = T.StructType([T.StructField("item_words", WORDS), T.StructField("sequences", WORDS)])
-# Sorted, the best item comes last: of equal scores, that with the smallest id.
-BEST = T.StructType([T.StructField("best", T.StructType([T.StructField("score", T.DoubleType()), T.StructField("item", T.LongType())]))])
+HASHES = T.ArrayType(T.LongType())
+ITEM = T.StructType([T.StructField("item_words", HASHES), T.StructField("pairs", HASHES), T.StructField("n_seeds", T.IntegerType())])
+PAIRS = T.StructType([T.StructField("pairs", HASHES)])
+PASSAGES = T.StructType([
+    T.StructField("passages", T.ArrayType(T.StructType([T.StructField("words", HASHES), T.StructField("seeds", HASHES)])))
+])
 
 
-def _runs(words: list[bytes]) -> np.ndarray:
-    """Hashes of all runs of ``SEED_WORDS`` words; none if there are fewer words."""
-    return sequence_hashes(words, SEED_WORDS) if len(words) >= SEED_WORDS else np.zeros(0, np.uint64)
+def _hashed(text: str, length: int) -> np.ndarray:
+    return sequence_hashes(words_of(text.lower()), length)  # accented capitals too
 
 
-def _as_lists(texts: list[str]) -> tuple[list, list]:
-    words = [words_of(t.lower()) for t in texts]
-    return [sequence_hashes(w, 1).view(np.int64).tolist() for w in words], [_runs(w).view(np.int64).tolist() for w in words]
+def _items(texts: list[str]) -> tuple[list, list, list]:
+    """Words, word pairs and number of seeds of each item.
+
+    An item so short that one pair less could still reach the score has itself as its only seed."""
+    words, pairs = ([_hashed(t, n).view(np.int64).tolist() for t in texts] for n in (1, 2))
+    return words, pairs, [max(len(w) - int(np.ceil(MIN_SCORE * len(w))) + 1, 1) if len(w) > 2 else 1 for w in words]
+
+
+class SeedFilter:
+    """Tells whether a hash may be one of ``hashes``; never wrong if it says no."""
+
+    def __init__(self, hashes: DataFrame):
+        first_bits = hashes.select(F.shiftrightunsigned(hashes.columns[0], 64 - FILTER_BITS).alias("bits")).distinct()
+        self.known = np.zeros(1 << FILTER_BITS, bool)
+        self.known[[r.bits for r in first_bits.collect()]] = True  # 2 ** FILTER_BITS numbers at most
+
+    def places(self, hashes: np.ndarray) -> np.ndarray:
+        return np.flatnonzero(self.known[hashes >> np.uint64(64 - FILTER_BITS)])
+
+
+def _runs(text: str) -> list[np.ndarray]:
+    """Single words, for items of one word, and word pairs."""
+    words = words_of(text.lower())
+    return [sequence_hashes(words, 1), sequence_hashes(words, 2) if len(words) > 1 else np.zeros(0, np.uint64)]
+
+
+def _pairs_held(known: SeedFilter):
+    def find(texts: list[str]) -> tuple[list]:
+        return ([np.unique(np.concatenate([r[known.places(r)] for r in _runs(t)])).view(np.int64).tolist() for t in texts],)
+
+    return find
+
+
+def _passages_with_seeds(known: SeedFilter, longest: int):
+    """Cuts out what lies so near to a seed that an item may be aligned there."""
+    reach = int(np.ceil((2 - MIN_SCORE) * longest))  # more added words cost too much
+
+    def cut(text: str) -> list[dict] | None:
+        words, pairs = _runs(text)
+        singles, doubles = known.places(words), known.places(pairs)
+        at = np.concatenate([singles, doubles])
+        if not len(at):
+            return None
+        order = np.argsort(at, kind="stable")
+        at, seeds = at[order], np.concatenate([words[singles], pairs[doubles]])[order].view(np.int64)
+        signed, ends = words.view(np.int64), [*(np.flatnonzero(np.diff(at) > reach) + 1), len(at)]
+        return [
+            {"words": signed[max(at[a] - reach, 0) : at[b - 1] + reach + 1].tolist(), "seeds": np.unique(seeds[a:b]).tolist()}
+            for a, b in zip([0, *ends], ends)
+        ]
+
+    return lambda texts: ([cut(t) for t in texts],)
 
 
 def align(item: np.ndarray, passage: np.ndarray) -> float:
@@ -54,83 +109,61 @@ def align(item: np.ndarray, passage: np.ndarray) -> float:
     return best / len(item)
 
 
-class ItemFinder:
-    """Finds the item that fits a text best."""
-
-    def __init__(self, ids: list[int], words: list[list[int]], sequences: list[list[int]]):
-        self.ids, self.items = ids, [np.array(w, np.int64) for w in words]
-        self.longest = max(map(len, words), default=0)
-        runs = np.array([s for own in sequences for s in own], np.int64).view(np.uint64)
-        order = np.argsort(runs)
-        lengths = np.array([len(own) for own in sequences], np.int64)
-        self.sequences, self.owners = runs[order], np.repeat(np.arange(len(ids)), lengths)[order]
-        self.maybe = np.zeros(1 << 20, bool)  # by the first 20 bits: most sequences are turned down here
-        self.maybe[self.sequences >> np.uint64(44)] = True
-
-    def __call__(self, text: str) -> dict | None:
-        words = words_of(text.lower())  # accented capitals too
-        runs = _runs(words)
-        at = np.flatnonzero(self.maybe[runs >> np.uint64(44)])
-        if len(at):
-            nearest = np.minimum(np.searchsorted(self.sequences, runs[at]), len(self.sequences) - 1)
-            at = at[self.sequences[nearest] == runs[at]]
-        if not len(at):
-            return None
-        signed, best = sequence_hashes(words, 1).view(np.int64), (0.0, 0)
-        for near in np.split(at, np.flatnonzero(np.diff(at) > self.longest) + 1):
-            start, end = max(near[0] - self.longest, 0), near[-1] + SEED_WORDS + self.longest
-            best = self._best(signed[start:end], np.unique(runs[near]), best)
-        return {"score": best[0], "item": best[1]}
-
-    def _best(self, passage: np.ndarray, shared: np.ndarray, best: tuple[float, int]) -> tuple[float, int]:
-        """The better of ``best`` and the items that have one of the ``shared`` sequences."""
-        first, last = np.searchsorted(self.sequences, shared), np.searchsorted(self.sequences, shared, "right")
-        items = np.unique(np.concatenate([self.owners[a:b] for a, b in zip(first, last, strict=True)]))
-        lengths = np.array([len(self.items[i]) for i in items])
-        common = np.isin(np.concatenate([self.items[i] for i in items]), passage)
-        most = np.add.reduceat(common, np.cumsum(lengths) - lengths, dtype=np.int64) / lengths  # no score is higher
-        for k in np.argsort(-most):
-            if most[k] < best[0]:
-                break
-            best = max(best, (align(self.items[items[k]], passage), -self.ids[items[k]]))
-        return best
-
-
-def find_leaks(
-    docs: DataFrame,
-    benchmark: DataFrame,
-    text: str = "text",
-    id_col: str = "doc_id",
-    keep: tuple[str, ...] = (),
-    item_limit: int = DEFAULT_BROADCAST_LIMIT,
-) -> DataFrame:
+def _align_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows, scores = [], []
+        for i, (words, passage) in enumerate(zip(batch.column("item_words"), batch.column("words"), strict=True)):
+            item, text = words.values.to_numpy(), passage.values.to_numpy()
+            if np.isin(item, text).sum() >= MIN_SCORE * len(item) and (score := align(item, text)) >= MIN_SCORE:
+                rows.append(i)
+                scores.append(score)
+        kept = batch.select(["row", "item"]).take(pa.array(rows, pa.int64()))
+        yield pa.RecordBatch.from_arrays([*kept.columns, pa.array(scores, pa.float64())], names=["row", "item", "score"])
+
+
+def _seeded_items(docs: DataFrame, benchmark: DataFrame, text: str) -> DataFrame:
+    """``item``, ``item_words`` and ``seeds`` of each different item."""
+    named = benchmark.select(F.struct(F.col("item_id").isNull().alias("no_id"), F.col("item_id").alias("id")).alias("item"), F.col("text").alias("item_text"))
+    items = (
+        map_texts(named, _items, ITEM, "item_text", ("item",)).where(F.size("item_words") > 0)
+        .groupBy("item_words", "pairs", "n_seeds").agg(F.min("item").alias("item")).checkpoint()
+    )
+    known = SeedFilter(items.select(F.explode("pairs")))
+    held = map_texts(docs.select(text), _pairs_held(known), PAIRS, text, ()).select(F.explode("pairs").alias("pair"))
+    frequency = held.groupBy("pair").agg(F.count(F.lit(1)).alias("n"))
+    pairs = items.select("item", "item_words", "n_seeds", F.posexplode("pairs").alias("at", "pair"))
+    ranked = pairs.join(frequency, "pair", "left").groupBy("item", "item_words", "n_seeds").agg(
+        F.array_sort(F.collect_list(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "at", "pair"))).alias("ranked")
+    )
+    return ranked.select("item", "item_words", F.array_distinct(F.slice("ranked", 1, F.col("n_seeds"))["pair"]).alias("seeds")).checkpoint()
+
+
+def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", id_col: str = "doc_id", keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per input row: id, ``keep`` columns, ``item_id``, ``score``, ``contaminated``.
 
     ``item_id`` is the benchmark item that fits best, the smallest of equals
-    (NULL if no sequence is shared, with a score of 0).  Items of fewer than four
-    words, or without id or text, are not searched for.  Items go to every
-    task; if they measure more than ``item_limit`` bytes, they are searched for
-    in several parts, one after the other.
+    (a missing id last).  A document in which no item reaches ``MIN_SCORE``, or
+    with a NULL or empty text, has no ``item_id`` and a score of 0.  Items of one
+    or two words must stand in the text as they are; those without words are
+    not searched for.
     """
     checkpoint_root(docs.sparkSession)
-    named = benchmark.select(F.col("item_id").cast("bigint").alias("item_id"), F.col("text").alias("item_text")).where("item_id is not null")
-    items = map_texts(named, _as_lists, ITEM, "item_text", ("item_id",)).where(F.size("sequences") > 0).checkpoint()
-    # A word and a sequence are 8 bytes each.
-    parts = -(-measured_bytes(items.select(F.explode("sequences"))) // item_limit) or 1
+    items = _seeded_items(docs, benchmark, text)
+    longest = items.agg(F.coalesce(F.max(F.size("item_words")), F.lit(0)).alias("n")).first().n
+    index = items.select("*", F.explode("seeds").alias("seed")).withColumnRenamed("seeds", "item_seeds")
+    known = SeedFilter(index.select("seed"))
+
     columns = tuple(dict.fromkeys([id_col, *keep]))
     numbered = docs.select(*dict.fromkeys([*columns, text]), F.monotonically_increasing_id().alias("row"))
-    if parts > 1:  # the rows must keep their numbers from one search to the next
-        numbered = numbered.checkpoint()
-
-    searched = []
-    for part in range(parts):
-        some = items.where(F.pmod(F.xxhash64("item_id"), F.lit(parts)) == part)
-        own = some.select("item_id", "item_words", "sequences").collect()
-        find = ItemFinder([r.item_id for r in own], [r.item_words for r in own], [r.sequences for r in own])
-        searched.append(map_texts(numbered, lambda texts, find=find: ([find(t) for t in texts],), BEST, text, ("row", *columns)).checkpoint())
-    found = reduce(DataFrame.unionByName, [s.select("row", "best").where("best is not null") for s in searched])
-    best = found.groupBy("row").agg(F.max("best").alias("best"))
-    score = F.coalesce("best.score", F.lit(0.0))
-    return searched[0].drop("best").join(best, "row", "left").select(
-        *columns, (-F.col("best.item")).alias("item_id"), score.alias("score"), (score >= MIN_SCORE).alias("contaminated")
+    searched = map_texts(numbered, _passages_with_seeds(known, longest), PASSAGES, text, ("row", *columns)).checkpoint()
+    passages = searched.select("row", F.inline("passages")).select("*", F.explode("seeds").alias("seed"))
+    side = F.broadcast(index) if measured_bytes(index.select(F.explode("item_words"))) <= broadcast_limit(index) else index
+    # A passage meets an item once, at the first of the seeds that they share.
+    pairs = passages.join(side, "seed").where(F.col("seed") == F.array_min(F.array_intersect("seeds", "item_seeds")))
+    item_type = items.schema["item"].dataType.simpleString()
+    aligned = pairs.select("row", "item", "item_words", "words").mapInArrow(_align_pairs, f"row bigint, item {item_type}, score double")
+    best = aligned.groupBy("row").agg(F.min(F.struct((-F.col("score")).alias("least"), "item")).alias("best"))
+    score = F.coalesce(-F.col("best.least"), F.lit(0.0))
+    return searched.drop("passages").join(best, "row", "left").select(
+        *columns, F.col("best.item.id").alias("item_id"), score.alias("score"), (score >= MIN_SCORE).alias("contaminated")
     )

@@ -23,9 +23,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql import types as T
 
-from starmart.llm.components import connected_components
 from starmart.llm.shingles import shingle_set
 from starmart.llm.text_map import map_texts
+from starmart.operators.components import connected_components
+from starmart.operators.hot_keys import join_groups
 from starmart.operators.lookup import broadcast_limit, measured_bytes
 from starmart.session import scratch_path
 
@@ -165,7 +166,8 @@ def group_similar(
     )
     postings = classes.select("class", F.explode("keys").alias("key"))
     hubs = postings.groupBy("key").agg(F.min("class").alias("hub"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    near = connected_components(postings.join(hubs, "key").select(F.col("class").alias("a"), F.col("hub").alias("b")))
+    keys, sets = classes.agg(F.coalesce(F.sum(F.size("keys")), F.lit(0)), F.count(F.lit(1))).first()
+    near = connected_components(join_groups(postings, hubs, "key", keys).select(F.col("class").alias("a"), F.col("hub").alias("b")))
     blocks = near.select(F.col("vertex").alias("class"), F.col("root").alias("block")).unionByName(
         near.select(F.col("root").alias("class"), F.col("root").alias("block")).distinct()
     )
@@ -180,8 +182,8 @@ def group_similar(
     linked = connected_components(links)
     rooted = classes.select("set_digest", "class", "first").join(linked.withColumnRenamed("vertex", "class"), "class", "left")
     rooted = rooted.withColumn("root", F.coalesce("root", "class"))
-    best = rooted.groupBy("root").agg(F.min("first").alias("best"))
-    answer = rooted.join(best, "root").select("set_digest", "best").checkpoint()
+    best = rooted.groupBy("root").agg(F.min("first").alias("best"), F.count(F.lit(1)).alias("n"))
+    answer = join_groups(rooted, best, "root", sets).select("set_digest", "best").checkpoint()
     return rows.select("row", id_col, *keep, "n_shingles", "set_digest").join(answer, "set_digest", "left").select(
         id_col,
         *keep,

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from starmart.llm.spans import SPANS
+from starmart.operators.hot_keys import join_groups
 from starmart.session import checkpoint_root
 
 # Pattern of each kind, the group that holds the value, and the least length of the value.
@@ -94,13 +95,13 @@ def scan_secrets(docs: DataFrame, text: str = "text", id_col: str = "doc_id", re
     # In steps, so that copies of one value meet before they are shuffled together.
     owners = (
         candidates.groupBy("value", "owner", "repository").agg(F.count(F.lit(1)).alias("copies"))
-        .groupBy("value", "owner").agg(F.count(F.lit(1)).alias("repositories"))
-        .groupBy("value").agg(F.count(F.lit(1)).alias("owners"), F.sum("repositories").alias("repositories"))
+        .groupBy("value", "owner").agg(F.count(F.lit(1)).alias("repositories"), F.sum("copies").alias("copies"))
+        .groupBy("value").agg(F.count(F.lit(1)).alias("owners"), F.sum("repositories").alias("repositories"), F.sum("copies").alias("n"))
     )
     live = F.col("random") & (F.col("owners") == 1)
     example = F.col("owners") >= EXAMPLE_OWNERS
     judged = (
-        candidates.join(owners, "value")
+        join_groups(candidates, owners, "value", rows.select(F.coalesce(F.sum(F.size("found")), F.lit(0))).first()[0])
         .where(live | example)
         .groupBy("row")
         .agg(

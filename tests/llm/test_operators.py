@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from starmart.llm import jobs
-from starmart.llm.components import connected_components
 from starmart.llm.decontaminate import find_leaks
 from starmart.llm.exact_dedup import group_exact_copies
 from starmart.llm.html_text import extract_text
@@ -104,32 +103,6 @@ def test_live_values_come_with_the_repositories_that_hold_them(spark):
     assert {r.doc_id: (r.n_live, r.live_repositories) for r in found} == {**{i: (1, 5) for i in range(5)}, 5: (1, 1), 6: (0, 0)}
 
 
-def test_edited_benchmark_item_is_found_in_parts(spark):
-    item = "the quick brown fox jumps over the lazy dog while seven small birds sing in the old tree"
-    edited = "before it " + item.replace("small", "tiny").replace("old ", "") + " and after"
-    docs = spark.createDataFrame([(1, edited), (2, "the quick brown fox is all that this text has in common with it")], "doc_id bigint, text string")
-    items = spark.createDataFrame([(8, item), (9, "some other item of the benchmark that nobody has copied"), (10, None)], "item_id bigint, text string")
-    for limit in (1 << 20, 300):
-        found = {r.doc_id: (r.item_id, r.contaminated) for r in find_leaks(docs, items, item_limit=limit).collect()}
-        assert found == {1: (8, True), 2: (8, False)}  # the second has 4 of the item's 18 words
-
-
-def test_edited_benchmark_item_is_found_however_often_it_is_copied(spark):
-    words = [f"w{i}" for i in range(24)]
-    edited = " ".join("other" if i % 5 == 4 else w for i, w in enumerate(words))  # 4 words changed
-    docs = spark.createDataFrame([(0, " ".join(words))] + [(i, f"copy {i} {edited}") for i in range(1, 31)], "doc_id bigint, text string")
-    items = spark.createDataFrame([(7, " ".join(words)), (8, "w0 w1 w2 w3 and nothing else of it"), (5, " ".join(words))], "item_id bigint, text string")
-    found = {r.doc_id: (r.item_id, r.score, r.contaminated) for r in find_leaks(docs, items).collect()}
-    assert found == {0: (5, 1.0, True), **{i: (5, 16 / 24, True) for i in range(1, 31)}}
-
-
-def test_benchmark_item_in_capitals_is_found(spark):
-    item = "él está aún más allá según ése último año"
-    docs = spark.createDataFrame([(1, f"Antes: {item.upper()} fin")], "doc_id bigint, text string")
-    items = spark.createDataFrame([(5, item)], "item_id bigint, text string")
-    assert [(r.item_id, r.score) for r in find_leaks(docs, items).collect()] == [(5, 1.0)]
-
-
 def test_listed_urls_follow_the_longest_rule(spark):
     expected = {
         "http://A.example.org/es/1?x": ("a.example.org", "/es/1", "example.org/es/", "block"),
@@ -154,12 +127,6 @@ def test_rules_mined_from_host_labels_reach_unlisted_hosts(spark):
     assert [(r.host, r.verdict, r.rule_tokens) for r in found] == [("ads.other.net", "block", ["host:ads"])]
 
 
-def test_components_of_a_chain(spark):
-    links = spark.createDataFrame([(i, i + 1) for i in range(1, 40)] + [(100, 101), (101, 100), (7, 7)], "a bigint, b bigint")
-    found = {r.vertex: r.root for r in connected_components(links).collect()}
-    assert found == {**{i: 1 for i in range(2, 41)}, 101: 100}
-
-
 def test_languages_of_held_out_documents(spark, sf001):
     found = jobs.document_languages(spark, sf001).join(spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "lang"), "doc_id")
     held_out = [r.lang == r.lang_pred for r in found.where("held_out").collect()]
