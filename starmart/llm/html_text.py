@@ -3,14 +3,14 @@
 A tree is built from the tags, with the end tags that HTML lets authors leave
 out.  Hidden elements are passed over; all other text is kept: blocks stand on
 lines of their own, paragraphs are set apart, list items are marked, and the
-cells of a table are padded to columns.
+cells of a table are padded to columns.  Preformatted text keeps its lines and spaces.
 """
 
 from __future__ import annotations
 
 import re
 import unicodedata
-from collections import defaultdict
+from collections import defaultdict, deque
 from collections.abc import Generator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -21,10 +21,10 @@ from pyspark.sql import types as T
 from starmart.llm.text_map import map_texts
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-HIDDEN = frozenset("head script style template noscript title datalist".split())
+HIDDEN = frozenset("head script style template noscript title datalist iframe video audio canvas".split())
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre figure".split())
 BLOCK = SPACED | frozenset(
-    "address article aside body caption details dd div dt fieldset figcaption footer form header hr html legend li main nav section summary tr".split()
+    "address article aside body caption details dd dialog div dt fieldset figcaption footer form header hr html legend li main nav section summary tr".split()
 )
 # Elements that a start tag ends, up to the nearest element that may hold both.
 ENDS = {
@@ -52,6 +52,11 @@ PARAGRAPH_HOLDERS = frozenset({"td", "th", "table", "button", "object"})
 # Lists and tables inside this many others are written line by line, without marks
 # and columns: their indentation would grow with the square of the depth.
 DEEPEST_LAYOUT = 100
+# Columns are at most this wide, and so is any gap in a row; longer cells push the
+# rest of their own row aside.  So a table takes no more room than its page accounts for.
+WIDEST_COLUMN = 80
+# The most columns and rows that HTML lets a cell reach over.
+MOST_COLUMNS, MOST_ROWS = 1_000, 65_534
 INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 SPACE = re.compile(r"[ \t\n\f\r]+")
 
@@ -61,6 +66,12 @@ class Node:
     tag: str
     hidden: bool = False
     children: list[Node | str] = field(default_factory=list)
+    columns: int = 1  # that a table cell reaches over
+    rows: int = 1
+
+
+def _reach(value: str | None, most: int) -> int:
+    return min(int(value), most) or 1 if value and len(value) < 10 and value.isascii() and value.isdigit() else 1
 
 
 class TreeBuilder(HTMLParser):
@@ -107,7 +118,10 @@ class TreeBuilder(HTMLParser):
             self._enter_table(tag)
         values = dict(attrs)
         hidden = tag in HIDDEN or "hidden" in values or bool(INVISIBLE.search(values.get("style") or ""))
-        node = Node(tag, hidden or (tag == "input" and values.get("type") == "hidden"))
+        hidden |= (tag == "input" and values.get("type") == "hidden") or (tag == "dialog" and "open" not in values)
+        node = Node(tag, hidden)
+        if tag in ("td", "th"):
+            node.columns, node.rows = _reach(values.get("colspan"), MOST_COLUMNS), _reach(values.get("rowspan"), MOST_ROWS)
         self.open[-1].children.append(node)
         if tag not in VOID:
             self._open(node)
@@ -193,31 +207,61 @@ def _rows(table: Node) -> tuple[list[list[Node]], list[Node | str]]:
     return rows, loose
 
 
+def _columns(rows: list[list[Node]]) -> list[list[int]]:
+    """The column that each cell begins in, past those taken by cells that reach over several columns or rows."""
+    free_from: dict[int, int] = {}  # rows by column
+    places = []
+    for at, cells in enumerate(rows):
+        places.append([])
+        column = 0
+        for cell in cells:
+            while free_from.get(column, 0) > at:
+                column += 1
+            places[-1].append(column)
+            if cell.rows > 1:
+                free_from.update(dict.fromkeys(range(column, column + cell.columns), at + cell.rows))
+            column += cell.columns
+    return places
+
+
 def _table(node: Node, out: Layout) -> Steps:
     found, loose = _rows(node)
     yield _render(Node("", children=loose), out)  # browsers show it before the table
-    rows = []
-    for cells in found:
-        rows.append([])
-        for cell in cells:
+    places, texts = _columns(found), []
+    needed: defaultdict[tuple[int, int], int] = defaultdict(int)  # width, by the column after a cell and its own
+    for cells, columns in zip(found, places, strict=True):
+        texts.append([])
+        for cell, column in zip(cells, columns, strict=True):
             text = yield _text(cell, out.depth + 1)
-            rows[-1].append(text.split("\n"))
-    widths = [max(_width(line) for row in rows if len(row) > k for line in row[k]) for k in range(max(map(len, rows), default=0))]
-    for row in rows:
+            texts[-1].append([(line, _width(line)) for line in text.split("\n")])
+            reach = (column + cell.columns, column)
+            needed[reach] = max(needed[reach], *[w for _, w in texts[-1][-1] if w <= WIDEST_COLUMN], 0)
+    begins, edge, waiting = {}, 0, deque(sorted(needed.items()))
+    for column in sorted({c for columns in places for c in columns}):
+        while waiting and waiting[0][0][0] <= column:
+            (_, start), width = waiting.popleft()
+            edge = max(edge, begins[start] + width + 2)
+        begins[column] = edge
+    for columns, row in zip(places, texts, strict=True):
         for at in range(max(map(len, row), default=0)):
-            cells = [cell[at] if at < len(cell) else "" for cell in row]
-            line = "  ".join(c + " " * (w - _width(c)) for c, w in zip(cells, widths, strict=False)).rstrip()
+            line, end = [], 0
+            for column, lines in zip(columns, row, strict=True):
+                text, width = lines[at] if at < len(lines) else ("", 0)
+                if text:
+                    gap = max(min(begins[column] - end, WIDEST_COLUMN + 2), 2 if line else 0)
+                    line.append(" " * gap + text)
+                    end += gap + width
             if line:
                 out.block(1)
-                out.write(line)
+                out.write("".join(line).rstrip())
 
 
 def _render(node: Node, out: Layout, preformatted: bool = False) -> Steps:
     number = 0
     for child in node.children:
         if isinstance(child, str):
-            if preformatted and child.strip():
-                out.write(child.strip("\n"))
+            if preformatted:
+                out.write(child)
             else:
                 out.inline(child)
             continue
@@ -239,14 +283,18 @@ def _render(node: Node, out: Layout, preformatted: bool = False) -> Steps:
             mark = f"{number}. " if node.tag == "ol" else "- "
             if item := (yield _text(child, out.depth + 1)):
                 out.write(mark + item.replace("\n", "\n" + " " * len(mark)))
+        elif tag == "pre" and not preformatted:
+            text = yield _text(child, out.depth, preformatted=True)
+            if text.strip():
+                out.write(text.strip("\n"))
         else:
-            yield _render(child, out, preformatted or tag == "pre")
+            yield _render(child, out, preformatted)
         out.block(lines)
 
 
-def _text(node: Node, depth: int = 0) -> Steps:
+def _text(node: Node, depth: int = 0, preformatted: bool = False) -> Steps:
     out = Layout(depth)
-    yield _render(node, out)
+    yield _render(node, out, preformatted)
     return out.text()
 
 

@@ -160,3 +160,33 @@ def test_gradients_match_differences():
             losses.append(tagger.gradients(data, target)[0])
         w[at] = before
         assert gradient[at] == pytest.approx((losses[0] - losses[1]) / 2e-5, rel=1e-3)
+
+
+def test_preformatted_text_keeps_lines_and_spaces():
+    page = "a<pre>\n<span>def f():</span>\n<span>    return  1</span>\n\n<b>x</b> = 2<br>end\n</pre>b"
+    assert visible_text(page) == "a\n\ndef f():\n    return  1\n\nx = 2\nend\n\nb"
+
+
+def test_cells_over_several_columns_and_rows():
+    page = (
+        "<table><tr><td colspan=2>wide title<th>n<tr><td rowspan=2>a<td>bb<td>1<tr><td>c<td>2"
+        "<tr><td rowspan=0>d<td colspan=x>e<td>3</table>"
+    )
+    assert visible_text(page) == "wide title  n\na  bb       1\n   c        2\nd  e        3"
+
+
+def test_contents_that_browsers_do_not_show():
+    page = "a<iframe>no</iframe> <video>no<p>no</video><dialog>no</dialog><dialog open>b</dialog><canvas>no</canvas>c"
+    assert visible_text(page) == "a\nb\nc"
+
+
+def test_a_long_cell_does_not_widen_other_rows():
+    page = "<table><tr><td>" + "long " * 10_000 + "<td>z" + "<tr><td>a<td>b<tr><td>ccc<td>d" * 1_000 + "</table>"
+    text = visible_text(page)
+    assert len(text) < len(page)
+    assert text.endswith("a    b\nccc  d")
+
+
+def test_a_cell_over_many_columns_takes_little_room():
+    page = "<table><tr>" + "<td>x" * 2_000 + "<tr><td colspan=1000>y<td>z" * 2_000 + "</table>"
+    assert len(visible_text(page)) < 10 * len(page)
