@@ -21,14 +21,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql import types as T
 
-from starmart.llm.shingles import sequence_hashes, words_of
+from starmart.llm.shingles import WORD_FACTOR, sequence_hashes
 from starmart.llm.text_map import map_texts
 from starmart.operators.lookup import broadcast_limit, measured_bytes
 from starmart.session import checkpoint_root
 
 # Aligned share of an item from which a document counts as contaminated.
 MIN_SCORE = 0.5
-# Tasks turn down most pairs by their first bits, in a table that stays this small for any benchmark.
+# Tasks turn down most pairs by their first and last bits, in tables that stay this small for any benchmark.
 FILTER_BITS = 20
 
 HASHES = T.ArrayType(T.LongType())
@@ -39,39 +39,46 @@ PASSAGES = T.StructType([
 ])
 
 
-def _hashed(text: str, length: int) -> np.ndarray:
-    return sequence_hashes(words_of(text.lower()), length)  # accented capitals too
+def _runs(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of a text's words, and of those followed by all pairs of neighbours."""
+    words = sequence_hashes(text.lower().encode().split(), 1)  # accented capitals too
+    return words, np.concatenate([words, words[:-1] * WORD_FACTOR + words[1:]])
 
 
 def _items(texts: list[str]) -> tuple[list, list, list]:
     """Words, word pairs and number of seeds of each item.
 
     An item so short that one pair less could still reach the score has itself as its only seed."""
-    words, pairs = ([_hashed(t, n).view(np.int64).tolist() for t in texts] for n in (1, 2))
-    return words, pairs, [max(len(w) - int(np.ceil(MIN_SCORE * len(w))) + 1, 1) if len(w) > 2 else 1 for w in words]
+    words, runs = zip(*[(w.view(np.int64).tolist(), r.view(np.int64).tolist()) for w, r in map(_runs, texts)], strict=True) if texts else ((), ())
+    pairs = [r[len(w) :] or w for w, r in zip(words, runs, strict=True)]  # a single word stands for itself
+    return words, pairs, [len(w) - int(np.ceil(MIN_SCORE * len(w))) + 1 if len(w) > 2 else 1 for w in words]
 
 
 class SeedFilter:
     """Tells whether a hash may be one of ``hashes``; never wrong if it says no."""
 
     def __init__(self, hashes: DataFrame):
-        first_bits = hashes.select(F.shiftrightunsigned(hashes.columns[0], 64 - FILTER_BITS).alias("bits")).distinct()
-        self.known = np.zeros(1 << FILTER_BITS, bool)
-        self.known[[r.bits for r in first_bits.collect()]] = True  # 2 ** FILTER_BITS numbers at most
+        value = F.col(hashes.columns[0])
+        self.first, self.last = (
+            self._table(hashes.select(bits.alias("bits")))
+            for bits in (F.shiftrightunsigned(value, 64 - FILTER_BITS), value.bitwiseAND(F.lit((1 << FILTER_BITS) - 1)))
+        )
+
+    @staticmethod
+    def _table(bits: DataFrame) -> np.ndarray:
+        known = np.zeros(1 << FILTER_BITS, bool)
+        known[[r.bits for r in bits.distinct().collect()]] = True  # 2 ** FILTER_BITS numbers at most
+        return known
 
     def places(self, hashes: np.ndarray) -> np.ndarray:
-        return np.flatnonzero(self.known[hashes >> np.uint64(64 - FILTER_BITS)])
-
-
-def _runs(text: str) -> list[np.ndarray]:
-    """Single words, for items of one word, and word pairs."""
-    words = words_of(text.lower())
-    return [sequence_hashes(words, 1), sequence_hashes(words, 2) if len(words) > 1 else np.zeros(0, np.uint64)]
+        at = np.flatnonzero(self.first[hashes >> np.uint64(64 - FILTER_BITS)])
+        return at[self.last[hashes[at] & np.uint64((1 << FILTER_BITS) - 1)]]
 
 
 def _pairs_held(known: SeedFilter):
     def find(texts: list[str]) -> tuple[list]:
-        return ([np.unique(np.concatenate([r[known.places(r)] for r in _runs(t)])).view(np.int64).tolist() for t in texts],)
+        found = [runs[known.places(runs)] for _, runs in map(_runs, texts)]
+        return ([list(set(f.view(np.int64).tolist())) for f in found],)
 
     return find
 
@@ -81,13 +88,13 @@ def _passages_with_seeds(known: SeedFilter, longest: int):
     reach = int(np.ceil((2 - MIN_SCORE) * longest))  # more added words cost too much
 
     def cut(text: str) -> list[dict] | None:
-        words, pairs = _runs(text)
-        singles, doubles = known.places(words), known.places(pairs)
-        at = np.concatenate([singles, doubles])
+        words, runs = _runs(text)
+        at = known.places(runs)
         if not len(at):
             return None
+        seeds, at = runs[at].view(np.int64), at % len(words)
         order = np.argsort(at, kind="stable")
-        at, seeds = at[order], np.concatenate([words[singles], pairs[doubles]])[order].view(np.int64)
+        at, seeds = at[order], seeds[order]
         signed, ends = words.view(np.int64), [*(np.flatnonzero(np.diff(at) > reach) + 1), len(at)]
         return [
             {"words": signed[max(at[a] - reach, 0) : at[b - 1] + reach + 1].tolist(), "seeds": np.unique(seeds[a:b]).tolist()}
