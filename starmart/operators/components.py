@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, functions as F
 from starmart.operators.hot_keys import join_groups
 from starmart.session import checkpoint_root
 
+LINK_BYTES = 16
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``vertex`` and ``root`` (the smallest vertex reachable) for every vertex of the
@@ -35,9 +37,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         # Larger neighbours of each vertex move to its smallest neighbour, ...
         both = now.unionByName(now.select(F.col("root").alias("vertex"), F.col("vertex").alias("root")))
         hubs = smallest(both).select("vertex", F.least("vertex", "least").alias("least"), "n")
-        found = join_groups(both, hubs, "vertex", 2 * state.n)
-        large = tied(found.where(F.col("root") > F.col("vertex")).select(F.col("root").alias("vertex"), F.col("least").alias("root"))).checkpoint()
+        found = join_groups(both, hubs, "vertex", 2 * state.n, width=LINK_BYTES)
+        large = tied(found.where(F.col("root") > F.col("vertex")).select(F.col("root").alias("vertex"), F.col("least").alias("root")))
         # ... then smaller ones do.
         hubs = smallest(large)
-        small = join_groups(large, hubs, "vertex", state.n).select(F.col("root").alias("vertex"), F.col("least").alias("root"))
+        small = join_groups(large, hubs, "vertex", state.n, width=LINK_BYTES).select(F.col("root").alias("vertex"), F.col("least").alias("root"))
         now = tied(small.unionByName(hubs.select("vertex", F.col("least").alias("root")))).checkpoint()
