@@ -167,7 +167,7 @@ def group_similar(
     postings = classes.select("class", F.explode("keys").alias("key"))
     hubs = postings.groupBy("key").agg(F.min("class").alias("hub"), F.count(F.lit(1)).alias("n")).where("n > 1")
     keys, sets = classes.agg(F.coalesce(F.sum(F.size("keys")), F.lit(0)), F.count(F.lit(1))).first()
-    near = connected_components(join_groups(postings, hubs, "key", keys).select(F.col("class").alias("a"), F.col("hub").alias("b")))
+    near = connected_components(join_groups(postings, hubs, "key", keys, width=16).select(F.col("class").alias("a"), F.col("hub").alias("b")))
     blocks = near.select(F.col("vertex").alias("class"), F.col("root").alias("block")).unionByName(
         near.select(F.col("root").alias("class"), F.col("root").alias("block")).distinct()
     )

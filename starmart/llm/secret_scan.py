@@ -101,7 +101,7 @@ def scan_secrets(docs: DataFrame, text: str = "text", id_col: str = "doc_id", re
     live = F.col("random") & (F.col("owners") == 1)
     example = F.col("owners") >= EXAMPLE_OWNERS
     judged = (
-        join_groups(candidates, owners, "value", rows.select(F.coalesce(F.sum(F.size("found")), F.lit(0))).first()[0])
+        join_groups(candidates, owners, "value", rows.select(F.coalesce(F.sum(F.size("found")), F.lit(0))).first()[0], width=80)
         .where(live | example)
         .groupBy("row")
         .agg(
