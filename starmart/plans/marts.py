@@ -11,7 +11,7 @@ column, so there are no ties; the numbering is distributed (see
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from starmart.functions.money import MONEY, full_name, label_list, ratio_2dp, sum_or_zero
 from starmart.operators.numbering import number_rows, number_small
@@ -64,12 +64,18 @@ UNRANKED = 0
 CORRELATION_PLACES = 10
 
 
+def line_count(fact: DataFrame) -> Column:
+    """Aggregate: the number of sale lines, whether ``fact`` holds sales or totals of
+    them (see ``starmart.plans.mart_refresh``), which carry their own count."""
+    return F.sum("sale_lines") if "sale_lines" in fact.columns else F.count(F.lit(1))
+
+
 def sales_per_key(fact: DataFrame, key: str) -> DataFrame:
     """Revenue, quantity and sale-line count per fact key (map-side combined)."""
     return fact.groupBy(key).agg(
         F.sum("sale_total_price").alias("_revenue"),
         F.sum("sale_quantity").alias("_quantity"),
-        F.count(F.lit(1)).alias("_lines"),
+        line_count(fact).alias("_lines"),
     )
 
 
@@ -150,7 +156,7 @@ def dated_days(dim_date: DataFrame) -> DataFrame:
 
 def sales_per_day(dim_date: DataFrame, fact: DataFrame) -> DataFrame:
     """Dated dimension rows with their day's revenue and sale lines (NULL if none)."""
-    return _with_sales(dated_days(dim_date), fact.select("date_key", "sale_total_price", "sale_quantity"), "date_key")
+    return _with_sales(dated_days(dim_date), fact, "date_key")
 
 
 def sales_by_time(dim_date: DataFrame, fact: DataFrame) -> DataFrame:
@@ -212,7 +218,7 @@ def sales_by_suppliers(dim_supplier: DataFrame, fact: DataFrame, dim_product: Da
     joins a table the size of the supplier-product pairs, not of the fact.
     """
     pairs = fact.groupBy("supplier_key", "product_key").agg(
-        F.sum("sale_total_price").alias("_revenue"), F.count(F.lit(1)).alias("_lines")
+        F.sum("sale_total_price").alias("_revenue"), line_count(fact).alias("_lines")
     )
     priced = pairs.join(dim_product.select("product_key", "price"), "product_key", "left")
     per_supplier = priced.groupBy("supplier_key").agg(
@@ -271,7 +277,7 @@ def product_scores(dim_product: DataFrame, fact: DataFrame) -> DataFrame:
     """Per product: zero-filled rating and reviews and the quantity sold."""
     joined = _with_sales(
         dim_product.select("product_key", "name", "category", "rating", "reviews"),
-        fact.select("product_key", "sale_quantity", "sale_total_price"),
+        fact,
         "product_key",
     )
     return joined.select(
