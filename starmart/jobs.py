@@ -464,6 +464,7 @@ def write_reports(spark: SparkSession, published: dict[str, DataFrame], store: T
         "top_suppliers": ("mart_sales_by_suppliers", reports.top_suppliers),
         "sales_by_supplier_country": ("mart_sales_by_suppliers", reports.sales_by_supplier_country),
         "most_reviewed": ("mart_product_quality", reports.most_reviewed),
+        "top_rated_products": ("mart_product_quality", reports.top_rated_products),
     }
     run = store.begin()
     written = []

@@ -93,10 +93,13 @@ def unknown_member_share(fact: DataFrame) -> DataFrame:
 def weekday_weekend_sales(dim_date: DataFrame, fact: DataFrame) -> DataFrame:
     """Revenue and sale lines per day of the week, with the weekend flag.
 
-    One row per day_of_week; its name and flag come from one dated day that has both."""
+    One row per day_of_week; its name and flag come from one dated day, one that has
+    both if there is any, then the one with the smallest name."""
     days = sales_per_day(dim_date, fact)
+    no_name, no_flag = F.col("day_name").isNull(), F.col("is_weekend").isNull()
+    preference = F.struct((no_name | no_flag).alias("lacks"), no_name.alias("no_name"), "day_name", no_flag.alias("no_flag"), "is_weekend")
     return days.groupBy("day_of_week").agg(
-        F.min(F.when(F.col("day_name").isNotNull() & F.col("is_weekend").isNotNull(), F.struct("day_name", "is_weekend"))).alias("_day"),
+        F.min(preference).alias("_day"),
         sum_or_zero("_revenue").alias("total_revenue"),
         F.coalesce(F.sum("_lines"), F.lit(0)).cast("bigint").alias("orders_count"),
     ).select("day_of_week", "_day.day_name", "_day.is_weekend", "total_revenue", "orders_count")

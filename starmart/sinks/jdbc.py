@@ -52,10 +52,13 @@ def write_jdbc_truncate(
     num_partitions: int = 8,
     batch_size: int = DEFAULT_BATCH_SIZE,
     properties: dict[str, str] | None = None,
+    cascade: bool = False,
 ) -> None:
-    """Empty the target with TRUNCATE, keeping its definition, and load the rows."""
+    """Empty the target with TRUNCATE, keeping its definition, and load the rows.
+
+    ``cascade`` also empties the tables that refer to it, where the database can."""
     writer = _writer(df, url, table, num_partitions, batch_size, properties)
-    writer.option("truncate", "true").option("cascadeTruncate", "false").mode("overwrite").save()
+    writer.option("truncate", "true").option("cascadeTruncate", str(cascade).lower()).mode("overwrite").save()
 
 
 def write_star_jdbc(
@@ -64,7 +67,9 @@ def write_star_jdbc(
     order: Sequence[str],
     **options,
 ) -> None:
-    """Full refresh of star tables in the given order (dimensions, then the
-    fact, so that a database enforcing foreign keys sees members first)."""
-    for name in order:
-        write_jdbc_truncate(star[name], url, name, **options)
+    """Full refresh of star tables in the given order, facts last.
+
+    A database that enforces foreign keys empties a dimension only together with
+    the facts that refer to it, and takes facts only after their members."""
+    for name in sorted(order, key=lambda n: n.startswith("fact_")):
+        write_jdbc_truncate(star[name], url, name, cascade=True, **options)

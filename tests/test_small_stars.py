@@ -47,6 +47,15 @@ def test_day_name_and_weekend_flag_come_from_one_day(days_and_sales):
     assert (row.day_of_week, row.day_name, row.is_weekend) == (7, "Saturday", True)
 
 
+def test_a_day_without_a_flag_keeps_its_name(spark):
+    days = spark.createDataFrame(
+        [(1, dt.date(2019, 1, 7), 1, "January", 2019, 2, "Monday", None), (2, dt.date(2019, 1, 14), 1, "January", 2019, 2, None, False)], DAYS
+    )
+    sales = spark.createDataFrame([], "date_key int, sale_total_price decimal(12,2), sale_quantity int")
+    (row,) = analytics.weekday_weekend_sales(days, sales).collect()
+    assert (row.day_name, row.is_weekend) == ("Monday", None)
+
+
 def test_repeated_and_missing_keys_are_reported(spark):
     star = star_of(
         spark,
