@@ -11,7 +11,9 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, functions as F
 
+from starmart.operators.lookup import broadcast_limit, measured_bytes
 from starmart.schemas import FACT_KEYS, STAR_TABLES
+from starmart.session import checkpoint_root
 
 # Primary key of each star table.
 PRIMARY_KEYS = {
@@ -89,7 +91,9 @@ def foreign_key_violations(star: dict[str, DataFrame]) -> DataFrame:
 
     Columns: sale_key, key_column, key_value (NULL when the key is NULL).  The
     distinct keys of all columns are found in one pass and held against the
-    dimensions; a second pass finds the rows of those without a member."""
+    dimensions; a second pass finds the rows of those without a member.  These are
+    few, so they are broadcast if their measured size allows it."""
+    checkpoint_root(star["fact_sales"].sparkSession)
     pairs = [F.struct(F.lit(c).alias("key_column"), F.col(c).cast("bigint").alias("key_value")) for c in FACT_KEYS]
     keys = star["fact_sales"].select("sale_key", F.inline(F.array(*pairs)))
     members = _union([
@@ -99,9 +103,10 @@ def foreign_key_violations(star: dict[str, DataFrame]) -> DataFrame:
     used = keys.select("key_column", "key_value").distinct()
     missing = used.join(members, ["key_column", "key_value"], "left_anti").select(
         F.col("key_column").alias("bad_column"), F.col("key_value").alias("bad_value")
-    )
+    ).checkpoint()
     bad = (F.col("key_column") == F.col("bad_column")) & F.col("key_value").eqNullSafe(F.col("bad_value"))
-    return keys.join(missing, bad, "left_semi")
+    side = F.broadcast(missing) if measured_bytes(missing) <= broadcast_limit(missing) else missing
+    return keys.join(side, bad, "left_semi")
 
 
 def star_row_counts(star: dict[str, DataFrame]) -> DataFrame:
