@@ -9,11 +9,15 @@ shared checkpoint folder unless a target is given.
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from starmart.plans import analytics, checks, duplicate_members, marts, prices, profiling, reports, segments
+from starmart.plans import (
+    analytics, baskets, checks, concentration, customer_history, duplicate_members, forecast, marts, order_values, prices,
+    profiling, reports, segments, similar_names,
+)
 from starmart.plans import dimensions as dims
 from starmart.plans import fact as fact_mod
 from starmart.plans.publish import load_time_now, prepare_for_serving
@@ -21,6 +25,7 @@ from starmart.plans.star import build_dimensions, load_star, stage_typed_feed
 from starmart.plans.typed import typed_feed as type_feed
 from starmart.schemas import STAR_TABLES
 from starmart.session import scratch_path
+from starmart.sinks.named import NamedStore, publish_named
 from starmart.sinks.serving import publish_keyed, publish_sorted
 from starmart.sinks.versioned import TableStore
 from starmart.sources.tables import read_feed, read_star, read_table
@@ -112,6 +117,21 @@ def resolve_duplicate_members(spark: SparkSession, folder: str) -> DataFrame:
     return duplicate_members.resolve_duplicate_members(_typed(spark, folder))
 
 
+def similar_member_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Store and supplier names that differ by a typing error or by case only."""
+    return similar_names.similar_member_names(_typed(spark, folder))
+
+
+def customer_history_sales(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Store every version of each customer with its days, and count sales by the version of their day."""
+    store = TableStore(spark, target or scratch_path(spark, "customer-history"))
+    run = store.begin()
+    store.write(run, "customer_versions", customer_history.customer_versions(_typed(spark, folder)))
+    store.commit(run, ["customer_versions"])
+    tables = [read_table(spark, folder, name) for name in ("dim_customer", "dim_date", "fact_sales")]
+    return customer_history.sales_by_customer_then(store.read("customer_versions", run), *tables)
+
+
 def product_price_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every price that a product had, for how long, and what was sold meanwhile."""
     return prices.product_price_history(_typed(spark, folder))
@@ -287,6 +307,32 @@ def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
     return segments.customer_segments(read_table(spark, folder, "dim_date"), read_table(spark, folder, "fact_sales"))
 
 
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Products that customers buy on the same day, and how much more often than by chance."""
+    return baskets.products_bought_together(read_table(spark, folder, "fact_sales"))
+
+
+def category_revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly revenue per category: the last year with its forecast, and the coming year."""
+    star = read_star(spark, folder)
+    return forecast.category_revenue_forecast(star["dim_product"], star["dim_date"], star["fact_sales"])
+
+
+def order_value_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Median and 95th percentile of the sale amount per store and month."""
+    return order_values.order_value_percentiles(read_table(spark, folder, "dim_date"), read_table(spark, folder, "fact_sales"))
+
+
+def product_abc_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """The few products that bring most of the revenue, and the many that bring little."""
+    return concentration.product_abc_classes(_mart(spark, folder, "mart_sales_by_products", marts.UNRANKED))
+
+
+def monthly_seasonality(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each calendar month lies above or below its year's average month."""
+    return concentration.monthly_seasonality(mart_sales_by_time(spark, folder))
+
+
 def product_monthly_rank(spark: SparkSession, folder: str) -> DataFrame:
     star = read_star(spark, folder)
     return analytics.product_monthly_rank(star["dim_product"], star["dim_date"], star["fact_sales"])
@@ -343,6 +389,34 @@ def star_to_keyed_store(
     return counts
 
 
+def marts_to_named_store(
+    spark: SparkSession,
+    folder: str,
+    fmt: str = "orc",
+    options: Mapping[str, str] | None = None,
+    targets: Mapping[str, Mapping[str, str]] | None = None,
+    load_time: _dt.datetime | None = None,
+) -> DataFrame:
+    """Publish the six marts to the store that ``fmt`` and ``options`` name, and read them back cell by cell.
+
+    ``targets`` says where each mart goes (see ``starmart.sinks.named``).  The
+    load time and the correlation, which is one figure for all rows, are not returned."""
+    if targets is None:
+        root = scratch_path(spark, "named-store")
+        targets = {name: {"path": f"{root}/{name}"} for name in marts.MART_NAMES}
+    store = NamedStore(spark, fmt, options or {}, targets)
+    published = publish_named(store, _all_marts(read_star(spark, folder)), load_time or load_time_now())
+    return reduce(DataFrame.unionByName, [_cells(name, mart) for name, mart in published.items()])
+
+
+def _cells(name: str, mart: DataFrame) -> DataFrame:
+    """One row per row and column of a published mart, with the value as text."""
+    entity = [c for c in marts.MART_KEYS[name] if not c.endswith("_rank")]
+    shown = [c for c in mart.columns if c not in ("loaded_at", "rating_sales_corr")]
+    cells = [F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in shown]
+    return mart.select(F.lit(name).alias("mart"), F.concat_ws("-", *entity).alias("row_key"), F.inline(F.array(*cells)))
+
+
 def expected_mart_rows(star: dict[str, DataFrame]) -> DataFrame:
     """Rows each published mart must hold, from the star it is computed from."""
     dim_rows = {t: star[t].agg(F.count(F.lit(1)).alias("n")) for t in ("dim_product", "dim_customer", "dim_store", "dim_supplier")}

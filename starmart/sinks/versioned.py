@@ -12,10 +12,11 @@ store works on any file system Spark can write to.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.types import StructType
 
 from starmart.session import new_run_id
 
@@ -23,11 +24,13 @@ _COMMITS = "_commits"
 
 
 class TableStore:
-    """Whole-run replacement of a set of Parquet tables under ``root``."""
+    """Whole-run replacement of a set of tables under ``root``, in Parquet unless told otherwise."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet", options: Mapping[str, str] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.format = fmt
+        self.options = dict(options or {})
 
     def table_path(self, name: str, run_id: str) -> str:
         return f"{self.root}/{name}/run={run_id}"
@@ -57,7 +60,7 @@ class TableStore:
             out = out.repartition(*hash_by).sortWithinPartitions(*(list(hash_by) + list(sort_by)))
         elif sort_by:
             out = out.orderBy(*sort_by)
-        out.write.mode("errorifexists").parquet(self.table_path(name, run_id))
+        out.write.format(self.format).options(**self.options).mode("errorifexists").save(self.table_path(name, run_id))
 
     def commit(self, run_id: str, tables: Sequence[str]) -> None:
         """Make a run's tables current."""
@@ -73,19 +76,25 @@ class TableStore:
         latest = commits.agg(F.max("run").alias("run")).first()
         return None if latest is None else latest["run"]
 
-    def read(self, name: str, run_id: str | None = None) -> DataFrame:
-        """A table as of a run (default: the newest committed one)."""
+    def read(self, name: str, run_id: str | None = None, schema: StructType | None = None) -> DataFrame:
+        """A table as of a run (default: the newest committed one).
+
+        Formats that keep no types, such as CSV, need the ``schema``."""
         run = run_id or self.current_run()
         if run is None:
             raise FileNotFoundError(f"no committed run under {self.root}")
-        return self.spark.read.parquet(self.table_path(name, run))
+        return self._load(name, run, schema)
+
+    def _load(self, name: str, run_id: str, schema: StructType | None = None) -> DataFrame:
+        reader = self.spark.read.format(self.format).options(**self.options)
+        return (reader if schema is None else reader.schema(schema)).load(self.table_path(name, run_id))
 
     def has_table(self, name: str, run_id: str | None = None) -> bool:
         run = run_id or self.current_run()
         if run is None:
             return False
         try:
-            self.spark.read.parquet(self.table_path(name, run)).schema
+            self._load(name, run).schema
         except AnalysisException:
             return False
         return True
