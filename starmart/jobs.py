@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from starmart.plans import (
     analytics, baskets, checks, concentration, customer_history, duplicate_members, forecast, marts, order_values, prices,
-    profiling, reports, segments, similar_names,
+    profiling, reports, segments, similar_names, stock,
 )
 from starmart.plans import dimensions as dims
 from starmart.plans import fact as fact_mod
@@ -328,6 +328,12 @@ def product_abc_classes(spark: SparkSession, folder: str) -> DataFrame:
     return concentration.product_abc_classes(_mart(spark, folder, "mart_sales_by_products", marts.UNRANKED))
 
 
+def stock_outlook(spark: SparkSession, folder: str) -> DataFrame:
+    """Products that run out soon, and those still in stock when they expire."""
+    star = read_star(spark, folder)
+    return stock.stock_outlook(star["dim_product"], star["dim_date"], star["fact_sales"])
+
+
 def monthly_seasonality(spark: SparkSession, folder: str) -> DataFrame:
     """How far each calendar month lies above or below its year's average month."""
     return concentration.monthly_seasonality(mart_sales_by_time(spark, folder))
