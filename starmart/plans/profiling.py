@@ -66,9 +66,8 @@ def quality_profile(feed: DataFrame) -> DataFrame:
     """Per feed column: total rows, missing values and distinct present values.
 
     Text is compared after removing spaces at both ends; blank text counts as
-    missing.  Missing counts come from one aggregate over the feed; distinct
-    counts from (column, value) pairs, de-duplicated map-side, then counted
-    per column."""
+    missing.  One pass counts the rows of each (column, value) pair, NULL
+    included, map-side first; all three figures follow from these counts."""
     fields = FEED_SCHEMA.fields
 
     def present_value(f: T.StructField) -> F.Column:
@@ -76,25 +75,17 @@ def quality_profile(feed: DataFrame) -> DataFrame:
             return clean_text(f.name)
         return F.col(f.name).cast("string")
 
-    values = feed.select(*[present_value(f).alias(f.name) for f in fields])
-    missing = values.agg(
-        F.count(F.lit(1)).alias("_total"),
-        *[F.count_if(F.col(f.name).isNull()).alias(f.name) for f in fields],
+    pairs = feed.select(F.posexplode(F.array(*[present_value(f) for f in fields])).alias("position", "value"))
+    counted = pairs.groupBy("position", "value").agg(F.count(F.lit(1)).alias("_rows"))
+    figures = counted.groupBy("position").agg(
+        F.sum("_rows").alias("total_rows"),
+        F.sum(F.when(F.col("value").isNull(), F.col("_rows"))).alias("missing_rows"),
+        F.count("value").alias("distinct_values"),
     )
-    missing_rows = missing.select(
-        "_total",
-        F.explode(
-            F.array(*[F.struct(F.lit(f.name).alias("column_name"), F.col(f.name).alias("missing")) for f in fields])
-        ).alias("_m"),
-    ).select("_m.column_name", F.col("_total").cast("bigint").alias("total_rows"),
-             F.col("_m.missing").cast("bigint").alias("missing_rows"))
-    pairs = values.unpivot([], FEED_COLUMNS, "column_name", "value").where(F.col("value").isNotNull())
-    distinct = pairs.distinct().groupBy("column_name").agg(F.count(F.lit(1)).alias("_distinct"))
-    return missing_rows.join(distinct, "column_name", "left").select(
+    columns = feed.sparkSession.createDataFrame(list(enumerate(FEED_COLUMNS)), "position int, column_name string")
+    return columns.join(figures, "position", "left").select(
         "column_name",
-        "total_rows",
-        "missing_rows",
-        F.coalesce("_distinct", F.lit(0)).cast("bigint").alias("distinct_values"),
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("total_rows", "missing_rows", "distinct_values")],
     )
 
 
