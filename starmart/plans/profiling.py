@@ -12,8 +12,10 @@ from pyspark.sql import types as T
 
 from starmart.functions.dates import parse_us_date
 from starmart.functions.text import clean_text, is_missing_text
+from starmart.operators.lookup import broadcast_limit, measured_bytes
 from starmart.plans.dimensions import CUSTOMER, LATEST_DIMENSIONS, MERGED_DIMENSIONS, PRODUCT, SELLER
 from starmart.schemas import FEED_COLUMNS, FEED_SCHEMA, UNKNOWN
+from starmart.session import checkpoint_root
 
 def quarantine_rules() -> list[tuple[str, F.Column]]:
     """Validation rules in reporting order: (reason, failing condition)."""
@@ -95,9 +97,21 @@ def bad_sale_dates(feed: DataFrame) -> DataFrame:
     return bad.groupBy(F.col("sale_date").alias("raw_value")).agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
 
 
+def _among(rows: DataFrame, few: DataFrame, on) -> DataFrame:
+    """The ``rows`` that match one of ``few``, which is broadcast if its measured size allows it."""
+    side = F.broadcast(few) if measured_bytes(few) <= broadcast_limit(few) else few
+    return rows.join(side, on, "left_semi")
+
+
 def duplicate_rows(feed: DataFrame) -> DataFrame:
-    """Distinct full feed rows that occur more than once, with their copies."""
-    counted = feed.groupBy(*FEED_COLUMNS).agg(F.count(F.lit(1)).cast("bigint").alias("copies"))
+    """Distinct full feed rows that occur more than once, with their copies.
+
+    Equal rows have equal hashes, so whole rows are compared only where a hash
+    repeats; all other rows are neither shuffled nor held in memory."""
+    checkpoint_root(feed.sparkSession)
+    hashed = feed.withColumn("_hash", F.xxhash64(*FEED_COLUMNS))
+    repeated = hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_hash").checkpoint()
+    counted = _among(hashed, repeated, "_hash").groupBy(*FEED_COLUMNS).agg(F.count(F.lit(1)).cast("bigint").alias("copies"))
     return counted.where(F.col("copies") > 1)
 
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from starmart.plans.profiling import quality_profile
+import pytest
+
+from starmart.plans.profiling import duplicate_rows, quality_profile
 from starmart.schemas import FEED_COLUMNS, FEED_SCHEMA
 
 
@@ -22,3 +24,16 @@ def test_profile_reads_the_feed_once(spark):
     assert got["id"] == (4, 1, 2) and got["store_name"] == (4, 1, 2) and got["store_city"] == (4, 4, 0)
     assert _plan(profile).count("LogicalRDD") + _plan(profile).count("LocalRelation") == 2  # the feed and the column names
     assert {tuple(r)[1:] for r in quality_profile(_feed(spark, [])).collect()} == {(0, 0, 0)}
+
+
+@pytest.mark.parametrize("limit", ["67108864", "0"])
+def test_repeated_rows_are_found_by_hash_first(spark, limit):
+    """Also when the repeated hashes are too many to broadcast."""
+    spark.conf.set("starmart.lookup.maxBroadcastBytes", limit)
+    try:
+        sales = [{"id": i, "store_name": "A"} for i in range(20)] + [{"id": 3, "store_name": "A"}, {"id": 4, "store_name": "A "}, {}, {}, {}]
+        found = duplicate_rows(_feed(spark, sales))
+        assert sorted((r.id or 0, r.copies) for r in found.collect()) == [(0, 3), (3, 2)]
+        assert "LeftSemi" in _plan(found)
+    finally:
+        spark.conf.unset("starmart.lookup.maxBroadcastBytes")
