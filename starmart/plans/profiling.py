@@ -121,23 +121,25 @@ _ENTITY_NAMES = {CUSTOMER.table: "customer", SELLER.table: "seller", PRODUCT.tab
 def conflicting_latest_rows(typed: DataFrame) -> DataFrame:
     """Entities whose newest rows (tied on sale date and line id) disagree.
 
-    For each source id the newest (date, id) is found by aggregation; rows are
-    matched back to it on (id, date, line id), which spreads a hot entity's
-    rows over many partitions; tied rows are then counted per attribute
+    Rows are first counted per (source id, date, line id) without their
+    attributes.  Only where the newest of these holds several rows can versions
+    disagree; those rows alone are matched back and counted per attribute
     version."""
+    checkpoint_root(typed.sparkSession)
     frames = []
     for spec in LATEST_DIMENSIONS:
         sid = spec.source_id
         rows = typed.where(F.col(sid).isNotNull())
-        newest = rows.groupBy(sid).agg(F.max(F.struct("sale_date", "id")).alias("_top")).select(
+        lines = rows.groupBy(sid, "sale_date", "id").agg(F.count(F.lit(1)).alias("_n"))
+        newest = lines.groupBy(sid).agg(F.max(F.struct("sale_date", "id", "_n")).alias("_top")).where("_top._n > 1").select(
             F.col(sid).alias("_sid"), F.col("_top.sale_date").alias("_d"), F.col("_top.id").alias("_i")
-        )
+        ).checkpoint()
         on_top = (
             (F.col(sid) == F.col("_sid"))
             & F.col("sale_date").eqNullSafe(F.col("_d"))
             & F.col("id").eqNullSafe(F.col("_i"))
         )
-        tied = rows.join(newest, on_top).select(
+        tied = _among(rows, newest, on_top).select(
             F.col(sid).alias("source_id"), *[F.col(src).alias(name) for name, src in spec.attributes]
         )
         attrs = [name for name, _ in spec.attributes]

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from starmart.plans.profiling import duplicate_rows, quality_profile
+from starmart.plans.profiling import conflicting_latest_rows, duplicate_rows, quality_profile
+from starmart.plans.typed import typed_feed
 from starmart.schemas import FEED_COLUMNS, FEED_SCHEMA
 
 
@@ -37,3 +38,18 @@ def test_repeated_rows_are_found_by_hash_first(spark, limit):
         assert "LeftSemi" in _plan(found)
     finally:
         spark.conf.unset("starmart.lookup.maxBroadcastBytes")
+
+
+def test_only_tied_rows_are_compared(spark):
+    def sale(line, day, customer, name):
+        return {"id": line, "sale_date": day, "sale_customer_id": customer, "customer_first_name": name}
+
+    sales = [
+        sale(1, "1/2/2021", 1, "Ann"), sale(1, "1/2/2021", 1, "Anna"), sale(1, "1/2/2021", 1, "Anna"),  # newest, disagree
+        sale(1, "1/2/2021", 2, "Bo"), sale(1, "1/2/2021", 2, "Bob"), sale(2, "1/2/2021", 2, "Bob"),  # tied, but not newest
+        sale(None, None, 3, "Cy"), sale(None, None, 3, None),  # tied on nothing known
+        sale(5, "1/2/2021", 4, "Di"), sale(5, "1/2/2021", 4, "Di"),  # tied and equal
+    ]
+    found = conflicting_latest_rows(typed_feed(_feed(spark, sales)))
+    assert sorted(tuple(r) for r in found.collect()) == [("customer", 1, 3, 2), ("customer", 3, 2, 2)]
+    assert "LeftSemi" in _plan(found)
