@@ -60,11 +60,10 @@ class BatchLog:
         )
         return data.join(chosen, ["batch_id", "attempt"]).drop("attempt")
 
-    def latest_per_key(self, keys: Sequence[str], values: Sequence[str]) -> DataFrame | None:
-        """For each key, the values of the newest committed batch that carried it."""
+    def summed_per_key(self, keys: Sequence[str], values: Sequence[str]) -> DataFrame | None:
+        """For each key, the sums of the values over all committed batches, in the values' own types."""
         rows = self.rows()
         if rows is None:
             return None
-        newest = F.max_by(F.struct(*values), F.col("batch_id")).alias("__newest")
-        latest = rows.groupBy(*keys).agg(newest)
-        return latest.select(*keys, *[F.col(f"__newest.{v}").alias(v) for v in values])
+        types = {f.name: f.dataType for f in rows.schema.fields}
+        return rows.groupBy(*keys).agg(*[F.sum(v).cast(types[v]).alias(v) for v in values])

@@ -1,15 +1,15 @@
 """Running totals over the typed feed stream.
 
-Each total is a streaming aggregation with no watermark: a row counts into
-its group however late it arrives, and the state store keeps one row per
-group (months, products or stores), which is what the totals need.  Spark
-aggregates each micro-batch per task before the shuffle, so a product with a
-tenth of all rows adds one partial row per task to the exchange.
-
-Updated groups are written per micro-batch into a ``BatchLog``; the current
-totals are the newest row of each group.  State and progress live in the
-query's checkpoint, so a restarted query continues from the last committed
-batch without counting any row twice.
+Each micro-batch is summed up by itself, and its sums go into a ``BatchLog``
+exactly once; the current totals are the sums over all committed batches.  A
+row counts into its group however late it arrives.  Nothing else is kept
+between micro-batches, so a batch costs what its own rows cost.  Spark
+aggregates per task before the shuffle, so a product with a tenth of all rows
+adds one partial row per task to the exchange.
+
+Which files were read lives in the query's checkpoint, so a restarted query
+continues from the last committed batch without counting any row twice.
+Checkpoint and log belong together: a new one of either needs a new other.
 """
 
 from __future__ import annotations
@@ -77,22 +77,21 @@ def start_running_total(
     *,
     available_now: bool = False,
 ) -> StreamingQuery:
-    """Start the running total over a raw feed stream, logging updated groups
-    under ``target``."""
+    """Start the running total over a raw feed stream, logging the sums of each
+    micro-batch under ``target``."""
     log = BatchLog(feed_stream.sparkSession, target)
-    writer = (
-        total.aggregate(typed_feed(feed_stream))
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(log.write)
-    )
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        log.write(total.aggregate(typed_feed(batch)), batch_id)
+
+    writer = feed_stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(add)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
 def current_totals(spark: SparkSession, total: RunningTotal, target: str) -> DataFrame:
     """The running total as of the last committed micro-batch."""
-    latest = BatchLog(spark, target).latest_per_key(total.keys, total.values)
-    if latest is None:
+    summed = BatchLog(spark, target).summed_per_key(total.keys, total.values)
+    if summed is None:
         raise FileNotFoundError(f"no committed micro-batch under {target}")
-    return latest
+    return summed
