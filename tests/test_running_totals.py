@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from starmart.schemas import FEED_SCHEMA
 from starmart.streaming.batch_log import BatchLog
 from starmart.streaming.feed import read_feed_stream
-from starmart.streaming.totals import PRODUCT_TOTALS, current_totals, start_running_total
+from starmart.streaming.totals import PRODUCT_TOTALS, STORE_REVENUE, current_totals, start_running_total
 
 
 def test_sums_go_on_after_a_restart_without_stored_state(spark, tmp_path):
@@ -27,3 +27,18 @@ def test_sums_go_on_after_a_restart_without_stored_state(spark, tmp_path):
     assert totals.dtypes == [("source_product_id", "bigint"), ("revenue", "decimal(18,2)"), ("quantity", "bigint"), ("sale_lines", "bigint")]
     assert sorted((r[0], str(r[1]), r[2], r[3]) for r in totals.collect()) == [(1, "6.50", 3, 3), (2, "0.00", 0, 1), (3, "1.25", 5, 1)]
     assert not os.path.exists(f"{checkpoint}/state")
+
+
+def test_store_revenue_goes_on_after_a_restart(spark, tmp_path):
+    """Sales without a store make up a row of their own."""
+    landing, checkpoint, target = (str(tmp_path / name) for name in ("landing", "checkpoint", "target"))
+    for rows in ([("North", "2.50"), (None, "1.00")], [("North", "4.00"), (None, None)]):
+        sales = spark.createDataFrame(rows, "store_name string, sale_total_price string")
+        columns = [(F.col(f.name) if f.name in sales.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in FEED_SCHEMA.fields]
+        sales.select(*columns).write.mode("append").parquet(landing)
+        query = start_running_total(STORE_REVENUE, read_feed_stream(spark, landing), target, checkpoint, available_now=True)
+        assert query.awaitTermination(120)
+    totals = current_totals(spark, STORE_REVENUE, target).collect()
+    assert sorted((str(r.revenue), r.sale_lines) for r in totals) == [("1.00", 2), ("6.50", 2)]
+    assert ("UNKNOWN", "UNKNOWN") in {(r.store_name_key, r.store_phone_key) for r in totals}
+    assert not os.path.exists(f"{checkpoint}/state")
