@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from starmart.schemas import FEED_SCHEMA
 from starmart.streaming.batch_log import BatchLog
 from starmart.streaming.feed import read_feed_stream
-from starmart.streaming.totals import PRODUCT_TOTALS, STORE_REVENUE, current_totals, start_running_total
+from starmart.streaming.totals import MONTHLY_REVENUE, PRODUCT_TOTALS, STORE_REVENUE, current_totals, start_running_total
 
 
 def test_sums_go_on_after_a_restart_without_stored_state(spark, tmp_path):
@@ -42,3 +42,17 @@ def test_store_revenue_goes_on_after_a_restart(spark, tmp_path):
     assert sorted((str(r.revenue), r.sale_lines) for r in totals) == [("1.00", 2), ("6.50", 2)]
     assert ("UNKNOWN", "UNKNOWN") in {(r.store_name_key, r.store_phone_key) for r in totals}
     assert not os.path.exists(f"{checkpoint}/state")
+
+
+def test_late_sales_count_into_their_own_month(spark, tmp_path):
+    """The second run brings sales of a month long past; sales without a date are left out."""
+    landing, checkpoint, target = (str(tmp_path / name) for name in ("landing", "checkpoint", "target"))
+    for rows in ([("1/2/2021", "2.50"), ("5/6/2023", "1.00")], [("1/9/2021", "4.00"), (None, "7.00")]):
+        sales = spark.createDataFrame(rows, "sale_date string, sale_total_price string")
+        columns = [(F.col(f.name) if f.name in sales.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in FEED_SCHEMA.fields]
+        sales.select(*columns).write.mode("append").parquet(landing)
+        query = start_running_total(MONTHLY_REVENUE, read_feed_stream(spark, landing), target, checkpoint, available_now=True)
+        assert query.awaitTermination(120)
+    totals = current_totals(spark, MONTHLY_REVENUE, target).collect()
+    assert sorted((r.year_num, r.month_num, str(r.revenue), r.sale_lines) for r in totals) == [(2021, 1, "6.50", 2), (2023, 5, "1.00", 1)]
+    assert not os.path.exists(f"{checkpoint}/state")
