@@ -43,8 +43,9 @@ class BatchLog:
             return
         attempt = f"a{uuid.uuid4().hex}"
         batch.write.mode("errorifexists").parquet(f"{self.root}/data/batch_id={batch_id}/attempt={attempt}")
-        marker = self.spark.createDataFrame([(batch_id, attempt)], _COMMIT_SCHEMA)
-        marker.coalesce(1).write.mode("errorifexists").json(
+        # One row made by Spark itself, so that no Python worker has to start for it.
+        marker = self.spark.range(0, 1, 1, 1).select(F.lit(batch_id).cast("bigint").alias("batch_id"), F.lit(attempt).alias("attempt"))
+        marker.write.mode("errorifexists").json(
             f"{self.root}/_commits/batch_id={batch_id}/attempt={attempt}"
         )
 
