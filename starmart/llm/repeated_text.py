@@ -5,7 +5,11 @@ are told by their digest; the trees hold one document of each text.
 
 1. Not every suffix is needed.  Each window picks the smallest hash among the
    eight-word sequences at its beginning, so equal windows pick the same place.
-   Only suffixes from such places on, about one in 17, are put into trees.
+   Only suffixes from such places on, about one in 17, are put into trees.  A
+   sequence of one repeated word is picked only if there is no other, and the last
+   of equal ones, so that a run of one word does not bring what stands around it
+   into one group.  What occurs again in the same text is put in once, with its
+   distances to the other occurrences (``shifts``).
 2. Suffixes are split by a prefix of variable length: eight words, or eighteen
    if too many suffixes for one task begin with the same eight.  If too many
    begin with the same eighteen, the prefix grows to the whole window; then all
@@ -22,7 +26,7 @@ are told by their digest; the trees hold one document of each text.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from hashlib import blake2b
 from itertools import chain, groupby
 
@@ -52,21 +56,49 @@ NO_ID = (1 << 63) - 1
 # Different windows that a task counts before it hands on what it has.
 WINDOWS_HELD = 50_000
 
+# Columns of a repeat: its text, first word, word after the last, and distances to the same passage in that text.
+REPEAT = ["digest", "start", "end", "shifts"]
 LONGS = T.ArrayType(T.LongType())
-PLACES = T.StructType([T.StructField(c, LONGS) for c in ("place", "low", "high", "short", "long")])
-
-
-def suffix_places(words: list[bytes]) -> list[np.ndarray]:
-    """Where suffixes start, the first and last window that picked each place, and its two prefixes."""
+PLACES = T.StructType([T.StructField(c, LONGS) for c in ("place", "low", "high", "short", "long")] + [T.StructField("shifts", T.ArrayType(LONGS))])
+
+
+def _of_one_word(words: list[bytes]) -> np.ndarray:
+    """Which sequences of ``SHORT_PREFIX`` words hold one word only."""
+    each = sequence_hashes(words, 1)
+    return np.lib.stride_tricks.sliding_window_view(each[1:] == each[:-1], SHORT_PREFIX - 1).all(axis=1)
+
+
+def _first_of_equal(words: list[bytes], place: np.ndarray, low: np.ndarray, high: np.ndarray, long: np.ndarray) -> tuple[list[int], list[list[int]]]:
+    """Which places to keep so that no two have the same windows, and how far after each the others lie."""
+    _, number, times = np.unique(long, return_inverse=True, return_counts=True)
+    again = times[number] > 1
+    shifts: list[list[int]] = [[] for _ in place]
+    kept, first = [], {}
+    for i, (at, start, end, check) in enumerate(zip(*(c.tolist() for c in (place, low, high, again)), strict=True)):
+        if check:
+            text = blake2b(b" ".join(words[start : end + WINDOW]), digest_size=16).digest()
+            same = first.setdefault((at - start, text), i)
+            if same != i:
+                shifts[same].append(at - int(place[same]))
+                continue
+        kept.append(i)
+    return kept, [shifts[i] for i in kept]
+
+
+def suffix_places(words: list[bytes]) -> list[Sequence]:
+    """Where suffixes start, the first and last window that picked each place, its two prefixes, and its shifts."""
     windows = len(words) - WINDOW + 1
     if windows < 1:
-        return [np.empty(0, np.int64)] * 5
+        return [()] * len(PLACES)
     short = sequence_hashes(words, SHORT_PREFIX)
-    chosen = np.lib.stride_tricks.sliding_window_view(short[: windows + CHOICES - 1], CHOICES).argmin(axis=1) + np.arange(windows)
+    rank = np.where(_of_one_word(words), np.iinfo(np.uint64).max, short)[: windows + CHOICES - 1]
+    last = np.lib.stride_tricks.sliding_window_view(rank, CHOICES)[:, ::-1].argmin(axis=1)
+    chosen = np.arange(windows) + CHOICES - 1 - last
     place, low = np.unique(chosen, return_index=True)
     high = np.append(low[1:], windows) - 1
-    long = sequence_hashes(words, LONG_PREFIX)
-    return [place, low, high, short[place].view(np.int64), long[place].view(np.int64)]
+    long = sequence_hashes(words, LONG_PREFIX)[place]
+    kept, shifts = _first_of_equal(words, place, low, high, long)
+    return [*(c[kept] for c in (place, low, high, short[place].view(np.int64), long.view(np.int64))), shifts]
 
 
 def _places_of(texts: list[str]) -> list[tuple]:
@@ -75,7 +107,7 @@ def _places_of(texts: list[str]) -> list[tuple]:
 
 def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The words of all windows that picked each place."""
-    names = ["group", "doc", "digest", "low", "high", "place", "words"]
+    names = ["group", "doc", "digest", "low", "high", "place", "words", "shifts"]
     for batch in batches:
         for doc, digest, text, places in zip(*(batch.column(c).to_pylist() for c in ("doc", "digest", "text", "places")), strict=True):
             words = text.encode().split()
@@ -85,7 +117,11 @@ def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 cut = [b" ".join(words[i : j + WINDOW]) for i, j in zip(low, high, strict=True)]
                 numbers = [pa.array(c, pa.int64()) for c in (group, [doc] * len(some), low, high, place)]
                 yield pa.RecordBatch.from_arrays(
-                    [*numbers[:2], pa.array([digest] * len(some), pa.string()), *numbers[2:], pa.array(cut, pa.binary())], names=names
+                    [
+                        *numbers[:2], pa.array([digest] * len(some), pa.string()), *numbers[2:], pa.array(cut, pa.binary()),
+                        pa.array([p["shifts"] for p in some], pa.list_(pa.int64())),
+                    ],
+                    names=names,
                 )
 
 
@@ -123,8 +159,8 @@ def _whole_windows(frequent: dict[bytes, int]):
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            windows, docs, digests, starts, ends = [], [], [], [], []
-            for doc, digest, low, text in zip(*(batch.column(c).to_pylist() for c in ("doc", "digest", "low", "words")), strict=True):
+            windows, docs, digests, starts, ends, shifts = [], [], [], [], [], []
+            for doc, digest, low, text, others in zip(*(batch.column(c).to_pylist() for c in ("doc", "digest", "low", "words", "shifts")), strict=True):
                 open_end = None
                 for i, window in enumerate(_digests(text.split())):
                     first = frequent.get(window)
@@ -140,15 +176,17 @@ def _whole_windows(frequent: dict[bytes, int]):
                     digests.append(digest)
                     starts.append(low + i)
                     ends.append(low + i + WINDOW)
+                    shifts.append(others)
             columns = [pa.array(windows, pa.binary()), pa.array(docs, pa.int64()), pa.array(digests, pa.string()), pa.array(starts, pa.int64()), pa.array(ends, pa.int64())]
-            yield pa.RecordBatch.from_arrays(columns, names=["window", "doc", "digest", "start", "end"])
+            columns.append(pa.array(shifts, pa.list_(pa.int64())))
+            yield pa.RecordBatch.from_arrays(columns, names=["window", "doc", "digest", "start", "end", "shifts"])
 
     return split
 
 
 def _frequent_repeats(suffixes: DataFrame) -> DataFrame:
     """Repeats among suffixes whose prefix has grown to the whole window."""
-    schema = "window binary, doc bigint, digest string, start bigint, end bigint"
+    schema = "window binary, doc bigint, digest string, start bigint, end bigint, shifts array<bigint>"
     firsts = (
         suffixes.select("doc", "words").mapInArrow(_count_windows, "window binary, least bigint, most bigint, n bigint").groupBy("window")
         .agg(F.min("least").alias("least"), F.max("most").alias("most"), F.sum("n").alias("n"))
@@ -159,7 +197,7 @@ def _frequent_repeats(suffixes: DataFrame) -> DataFrame:
     frequent = {bytes(r.window): r.least for r in firsts.where(often).collect()}  # FREQUENT_WINDOWS at most
     windows = suffixes.mapInArrow(_whole_windows(frequent), schema)
     others = lookup_join(windows.where("window IS NOT NULL"), firsts.where(~often).drop("n"), ["window"]).where("doc > least")
-    return windows.where("window IS NULL").select("digest", "start", "end").unionByName(others.select("digest", "start", "end"))
+    return windows.where("window IS NULL").select(*REPEAT).unionByName(others.select(*REPEAT))
 
 
 def _nodes(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -201,19 +239,22 @@ def later_repeats(docs: np.ndarray, low: np.ndarray, high: np.ndarray, place: np
 
 def _repeats_of_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows come sorted by group; whole groups are taken until there are enough for one sort."""
-    names = ("group", "doc", "digest", "low", "high", "place", "words")
+    names = ("group", "doc", "digest", "low", "high", "place", "words", "shifts")
     rows = chain.from_iterable(zip(*(b.column(c).to_pylist() for c in names), strict=True) for b in batches)
 
     def repeats(held: list[tuple]) -> pa.RecordBatch:
-        _, docs, digests, low, high, place, texts = zip(*held, strict=True)
+        _, docs, digests, low, high, place, texts, shifts = zip(*held, strict=True)
         docs, low, high, place = (np.array(c, np.int64) for c in (docs, low, high, place))
         found = later_repeats(docs, low, high, place, texts)
         # Neighbouring windows that are repeated make one passage.
         edges = np.diff(np.pad(found, ((0, 0), (1, 1))).astype(np.int8), axis=1)
         (row, nearest), (_, farthest) = np.nonzero(edges == 1), np.nonzero(edges == -1)
         return pa.RecordBatch.from_arrays(
-            [pa.array([digests[r] for r in row], pa.string()), pa.array(place[row] - farthest + 1), pa.array(place[row] - nearest + WINDOW)],
-            names=["digest", "start", "end"],
+            [
+                pa.array([digests[r] for r in row], pa.string()), pa.array(place[row] - farthest + 1), pa.array(place[row] - nearest + WINDOW),
+                pa.array([shifts[r] for r in row], pa.list_(pa.int64())),
+            ],
+            names=REPEAT,
         )
 
     held: list[tuple] = []
@@ -236,7 +277,8 @@ def _without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             if copy:
                 covered[:] = len(words) >= WINDOW
             for span in spans or ():
-                covered[span["start"] : span["end"]] = True
+                for shift in (0, *span["shifts"]):
+                    covered[span["start"] + shift : span["end"] + shift] = True
             left = [w for w, c in zip(words, covered, strict=True) if not c] if covered.any() else words
             counts.append(len(words))
             removed.append(len(words) - len(left))
@@ -258,7 +300,7 @@ def _repeated_places(texts: DataFrame, folder: str) -> DataFrame:
     prefixes = prefixes.join(sizes, "short").select("short", "long", group.alias("group")).checkpoint()
     side = F.broadcast(prefixes) if measured_bytes(prefixes) <= broadcast_limit(prefixes) else prefixes
     found = places.join(side, ["short", "long"])
-    return found.groupBy("digest").agg(F.collect_list(F.struct("place", "low", "high", "group")).alias("places")).checkpoint()
+    return found.groupBy("digest").agg(F.collect_list(F.struct("place", "low", "high", "group", "shifts")).alias("places")).checkpoint()
 
 
 def remove_repeats(docs: DataFrame, text: str = "text", id_col: str = "doc_id") -> DataFrame:
@@ -283,15 +325,15 @@ def remove_repeats(docs: DataFrame, text: str = "text", id_col: str = "doc_id")
     places = _repeated_places(texts, scratch_path(spark, "suffix-places"))
     folder = scratch_path(spark, "suffixes")
     _listed(texts, places)[0].join(places, "digest").mapInArrow(
-        _suffixes, "group bigint, doc bigint, digest string, low bigint, high bigint, place bigint, words binary"
+        _suffixes, "group bigint, doc bigint, digest string, low bigint, high bigint, place bigint, words binary, shifts array<bigint>"
     ).write.mode("overwrite").parquet(folder)
     suffixes = spark.read.parquet(folder)
 
     in_trees = suffixes.where("group IS NOT NULL").repartition("group").sortWithinPartitions("group")
-    repeats = in_trees.mapInArrow(_repeats_of_groups, "digest string, start bigint, end bigint")
+    repeats = in_trees.mapInArrow(_repeats_of_groups, "digest string, start bigint, end bigint, shifts array<bigint>")
     repeats = repeats.unionByName(_frequent_repeats(suffixes.where("group IS NULL")))
 
-    spans = repeats.groupBy("digest").agg(F.collect_set(F.struct("start", "end")).alias("spans")).checkpoint()
+    spans = repeats.groupBy("digest").agg(F.collect_set(F.struct("start", "end", "shifts")).alias("spans")).checkpoint()
     # A later copy of a text goes as a whole, whatever its first document keeps.
     changed, same = _listed(marked, spans)
     answered = changed.join(spans, "digest", "left").select("id", "text", "copy", "spans")

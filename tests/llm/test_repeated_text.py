@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 
 from starmart.llm import repeated_text
@@ -68,3 +69,15 @@ def test_equals_a_search_for_every_window(spark, monkeypatch, group, frequent):
 
 def test_no_rows(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id bigint, text string")).collect() == []
+
+
+def test_runs_of_one_word_put_few_suffixes_into_one_group():
+    """Invented text: one word 400 times between other words."""
+    around = [b"w%d" % i for i in range(120)]
+    for word in (b"the", b"of", b"and", b"de", b"en"):
+        words = around[:60] + [word] * 400 + around[60:]
+        place, low, high, _, long, shifts = repeated_text.suffix_places(words)
+        _, times = np.unique(long, return_counts=True)
+        assert times.max() == 1
+        starts = [i + s for a, b, more in zip(low, high, shifts, strict=True) for s in (0, *more) for i in range(a, b + 1)]
+        assert sorted(starts) == list(range(len(words) - WINDOW + 1))
